@@ -17,15 +17,18 @@ from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.plans.warehouse import revenue_fact
 from policy_mart.schema import DELIVERED_AT, DELIVERY_ID, FACT_KEYS, LOSSES, MONEY, WRITTEN
 
-_ORDER = F.struct(F.col(DELIVERED_AT), F.col(DELIVERY_ID))
+
+def _delivery_order() -> F.Column:
+    """Deliveries compare by delivery time, then id."""
+    return F.struct(F.col(DELIVERED_AT), F.col(DELIVERY_ID))
 
 
 def latest_delivery_rows(staging: DataFrame) -> DataFrame:
     """Every row of the latest delivery of its key (by delivered_at, then delivery_id), unchanged."""
     per_key = Window.partitionBy(*FACT_KEYS)
     return (
-        staging.withColumn("_latest", F.max(_ORDER).over(per_key))
-        .where(_ORDER == F.col("_latest"))
+        staging.withColumn("_latest", F.max(_delivery_order()).over(per_key))
+        .where(_delivery_order() == F.col("_latest"))
         .drop("_latest")
     )
 
@@ -47,7 +50,7 @@ def restatement_changes(staging: DataFrame) -> DataFrame:
         .groupBy(*FACT_KEYS, DELIVERY_ID, DELIVERED_AT)
         .agg(money_sum(WRITTEN).alias("_w"), money_sum(LOSSES).alias("_l"))
     )
-    order = F.struct(F.col(DELIVERED_AT), F.col(DELIVERY_ID))
+    order = _delivery_order()
     changes = per_delivery.groupBy(*FACT_KEYS).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.min_by(F.struct("_w", "_l"), order).alias("_first"),

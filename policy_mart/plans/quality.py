@@ -133,30 +133,36 @@ def fact_type_violations(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_KEYS, F.explode(F.array_compact(rules)).alias("violation"))
 
 
-VALIDATION_RULES = [
-    ("null_product", F.col(PROD_ABBR).isNull()),
-    ("null_state", F.col(STATE_ABBR).isNull()),
-    ("null_year", F.col(YEAR).isNull()),
-    ("bad_state", F.col(STATE_ABBR).isNotNull() & ~F.col(STATE_ABBR).rlike("^[A-Z]{2}$")),
-    ("null_written", F.col(WRITTEN).isNull()),
-    ("null_earned", F.col(EARNED).isNull()),
-    ("null_losses", F.col(LOSSES).isNull()),
-    ("negative_written", F.col(WRITTEN) < 0),
-]
+def validation_rules() -> list[tuple[str, F.Column]]:
+    """The basic staging checks, by name: a row breaks a rule when its condition holds."""
+    state = F.col(STATE_ABBR)
+    return [
+        ("null_product", F.col(PROD_ABBR).isNull()),
+        ("null_state", state.isNull()),
+        ("null_year", F.col(YEAR).isNull()),
+        ("bad_state", state.isNotNull() & ~state.rlike("^[A-Z]{2}$")),
+        ("null_written", F.col(WRITTEN).isNull()),
+        ("null_earned", F.col(EARNED).isNull()),
+        ("null_losses", F.col(LOSSES).isNull()),
+        ("negative_written", F.col(WRITTEN) < 0),
+    ]
+
+
 KEY_RULES = ["null_product", "null_state", "null_year", "bad_state"]
 
 
 def staging_validation(staging: DataFrame) -> DataFrame:
     """Rows breaking each rule, every rule listed even at 0, from one aggregate over staging."""
-    counts = staging.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in VALIDATION_RULES])
+    rules = validation_rules()
+    counts = staging.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in rules])
     return counts.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("n_rows")) for n, _ in VALIDATION_RULES])).alias("_r")
+        F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("n_rows")) for n, _ in rules])).alias("_r")
     ).select("_r.rule", "_r.n_rows")
 
 
 def key_quarantine(staging: DataFrame) -> DataFrame:
     """Rows whose keys make them unusable for the fact, with the names of the rules they break."""
-    rules = dict(VALIDATION_RULES)
+    rules = dict(validation_rules())
     broken = F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in KEY_RULES]))
     return staging.withColumn("rules", broken).where(F.size("rules") > 0)
 
