@@ -76,10 +76,15 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     deliveries gives the same result as applying them one by one in
     delivered_at order.
     """
-    keys = delivery.select(*FACT_KEYS).distinct()
-    on_key = [current[k].eqNullSafe(keys[k]) for k in FACT_KEYS]
-    untouched = current.join(keys, on_key, "left_anti")
-    touched = current.join(keys, on_key, "left_semi")
+    keys = (
+        delivery.select(*[F.col(k).alias(f"_k_{k}") for k in FACT_KEYS])
+        .distinct()
+        .withColumn("_touched", F.lit(True))
+    )
+    on_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in FACT_KEYS]
+    marked = current.join(keys, on_key, "left")
+    untouched = marked.where(F.col("_touched").isNull()).select(*current.columns)
+    touched = marked.where(F.col("_touched")).select(*current.columns)
     ids = delivery.select(DELIVERY_ID).distinct()
-    earlier = touched.join(ids, DELIVERY_ID, "left_anti")
+    earlier = touched.join(ids, DELIVERY_ID, "left_anti").select(*current.columns)
     return untouched.unionByName(latest_delivery_rows(earlier.unionByName(delivery.select(*current.columns))))
