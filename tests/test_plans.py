@@ -19,8 +19,17 @@ def test_fact_scan_reads_only_its_columns(spark, sf001):
     from policy_mart.sources.tables import read_figures
 
     plan = _plan(warehouse.revenue_fact(read_figures(spark, sf001)))
-    read = plan[plan.index("ReadSchema"):].split("\n")[0]
-    assert "VENDOR" not in read and "delivered_at" not in read and "WRTN_PREM_AMT" in read
+    scan = plan[plan.index("FileScan parquet"):].split("\n")[0]
+    read = {c.split("#")[0] for c in scan[scan.index("[") + 1 : scan.index("]")].split(",")}
+    assert read == {
+        "AGENCY_ID",
+        "PROD_ABBR",
+        "STATE_ABBR",
+        "STAT_PROFILE_DATE_YEAR",
+        "POLY_INFORCE_QTY",
+        "WRTN_PREM_AMT",
+        "PRD_ERND_PREM_AMT",
+    }
 
 
 def test_no_python_evaluation_in_batch_jobs(spark, sf001):
