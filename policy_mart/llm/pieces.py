@@ -12,14 +12,17 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
 _CUT = re.compile(r" (?=\S)")
+#: A word and the marks behind it: the two runs that byte-level tokenizers encode one by one.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
 #: Pieces kept per worker; beyond it the worker starts afresh.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 1_500_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -32,6 +35,13 @@ def digest(definition: str) -> str:
     return hashlib.sha256(definition.encode()).hexdigest()
 
 
+def bytes_to_characters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves, the others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + place) for place, byte in enumerate(others)}
+
+
 class Encoder:
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -40,26 +50,49 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         parts = {"pre_tokenizer": None, "normalizer": None} | json.loads(definition)
         before = parts["pre_tokenizer"] or {}
         self.by_piece = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts["normalizer"]
         self.kept: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        shown = bytes_to_characters()
+        self.latin = {letter: "".join(shown[byte] for byte in chr(letter).encode()) for letter in range(0xC0, 0x100)}
+        self.space = shown[0x20]
 
     def _encode(self, texts: list[str]) -> Iterable[bytes]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, self.dtype).tobytes()
 
+    def _run(self, shown: str) -> bytes:
+        """The ids of one run of letters or marks, written in the characters that stand for bytes."""
+        return array(self.dtype.char, [token.id for token in self.tokenizer.model.tokenize(shown)]).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Keeps the ids of new pieces, each of which follows a space."""
+        others = []
+        for piece in pieces:
+            if plain := _PLAIN.fullmatch(piece):
+                word, marks = plain.groups()
+                if word not in self.kept:
+                    self.kept[word] = self._run(self.space + word.translate(self.latin))
+                if marks:
+                    if marks not in self.marks:
+                        self.marks[marks] = self._run(marks)
+                    self.kept[piece] = self.kept[word] + self.marks[marks]
+            else:
+                others.append(piece)
+        self.kept.update(zip(others, self._encode([" " + piece for piece in others])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian numbers of type ``dtype``; null counts as empty."""
+        """The ids of each text as numbers of type ``dtype``; null counts as empty."""
         texts = [text or "" for text in texts]
         whole = [not self.by_piece or any(string in text for string in self.special) for text in texts]
         cut = [[] if aside else _CUT.split(text) for text, aside in zip(texts, whole)]
         if len(self.kept) > KEPT_PIECES:
             self.kept.clear()
-        new = list(set().union(*(pieces[1:] for pieces in cut)) - self.kept.keys())
-        self.kept.update(zip(new, self._encode([" " + piece for piece in new])))
+        self._learn(list(set().union(*(pieces[1:] for pieces in cut)) - self.kept.keys()))
         #: A text's first piece has no space before it.
         heads = iter(self._encode([text if aside else pieces[0] for text, aside, pieces in zip(texts, whole, cut)]))
         return [next(heads) + b"".join(map(self.kept.__getitem__, pieces[1:])) for pieces in cut]
@@ -69,7 +102,7 @@ _encoder: Callable[[str], Encoder] = lru_cache(maxsize=1)(Encoder)
 
 
 def encoded(definition: str, texts: list[str | None], at_once: int = 256) -> Iterable[tuple[bytes, np.dtype]]:
-    """Ids of the texts, a few at a time, with the encoder that this worker keeps."""
+    """Ids of the texts, as bytes and their number type, a few at a time, with the encoder that this worker keeps."""
     encoder = _encoder(definition)
     for begin in range(0, len(texts), at_once):
         for ids in encoder.encode(texts[begin : begin + at_once]):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policy_mart.llm.pieces import encoded, read_tokenizer
+from policy_mart.llm.stored import stored
 
 SHARD_IDS = 2_000_000
 SHARDS = "part int, number int, n_ids bigint, doc_ids array<bigint>, shard binary"
@@ -132,6 +133,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids before it in all shards), ``n_tokens`` and ``ids_crc32`` per document in the files."""
     shards = spark.read.schema(SHARDS).parquet(path)
     upto = F.sum("n_ids").over(Window.orderBy("part", "number"))
-    firsts = shards.select("part", "number", (upto - F.col("n_ids")).alias("first"))
+    # One small row per shard: written first, so that Spark knows its size and leaves the shards where they are.
+    firsts = stored(shards.select("part", "number", (upto - F.col("n_ids")).alias("first")), "shard-places")
     placed = shards.join(firsts, ["part", "number"]).select("first", "doc_ids", "shard")
     return placed.mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
