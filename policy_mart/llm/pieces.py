@@ -13,7 +13,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -42,7 +42,45 @@ def bytes_to_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + place) for place, byte in enumerate(others)}
 
 
+class _Pieces(dict):
+    """The ids of every piece that follows a space, found out when a piece is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], run: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode, self.run = encode, run
+        shown = bytes_to_characters()
+        self.latin = {letter: "".join(shown[byte] for byte in chr(letter).encode()) for letter in range(0xC0, 0x100)}
+        self.space, self.line = shown[0x20], shown[0x0A]
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _part(self, shown: str) -> bytes:
+        if shown not in self.parts:
+            self.parts[shown] = self.run(shown)
+        return self.parts[shown]
+
+    def __missing__(self, piece: str) -> bytes:
+        lines = [_PLAIN.fullmatch(line) for line in piece.split("\n")]
+        if not all(lines):
+            ids = self.encode(" " + piece)
+        elif len(lines) == 1 and not lines[0][2]:
+            ids = self.run(self.space + piece.translate(self.latin))
+        else:
+            first, *more = lines
+            ids = self[first[1]] + self._part(first[2])
+            for line in more:
+                ids += self._part(self.line) + self._part(line[1].translate(self.latin)) + self._part(line[2])
+        self[piece] = ids
+        return ids
+
+    def shrink(self) -> None:
+        if len(self) + len(self.parts) > KEPT_PIECES:
+            self.clear()
+            self.parts = {"": b""}
+
+
 class Encoder:
+    """``encode`` gives the ids of texts as bytes, numbers of type ``dtype``."""
+
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -55,55 +93,31 @@ class Encoder:
         parts = {"pre_tokenizer": None, "normalizer": None} | json.loads(definition)
         before = parts["pre_tokenizer"] or {}
         self.by_piece = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts["normalizer"]
-        self.kept: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
-        shown = bytes_to_characters()
-        self.latin = {letter: "".join(shown[byte] for byte in chr(letter).encode()) for letter in range(0xC0, 0x100)}
-        self.space = shown[0x20]
+        self.pieces = _Pieces(self._whole, self._run)
 
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, self.dtype).tobytes()
+    def _whole(self, text: str) -> bytes:
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _run(self, shown: str) -> bytes:
         """The ids of one run of letters or marks, written in the characters that stand for bytes."""
         return array(self.dtype.char, [token.id for token in self.tokenizer.model.tokenize(shown)]).tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Keeps the ids of new pieces, each of which follows a space."""
-        others = []
-        for piece in pieces:
-            if plain := _PLAIN.fullmatch(piece):
-                word, marks = plain.groups()
-                if word not in self.kept:
-                    self.kept[word] = self._run(self.space + word.translate(self.latin))
-                if marks:
-                    if marks not in self.marks:
-                        self.marks[marks] = self._run(marks)
-                    self.kept[piece] = self.kept[word] + self.marks[marks]
-            else:
-                others.append(piece)
-        self.kept.update(zip(others, self._encode([" " + piece for piece in others])))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as numbers of type ``dtype``; null counts as empty."""
-        texts = [text or "" for text in texts]
-        whole = [not self.by_piece or any(string in text for string in self.special) for text in texts]
-        cut = [[] if aside else _CUT.split(text) for text, aside in zip(texts, whole)]
-        if len(self.kept) > KEPT_PIECES:
-            self.kept.clear()
-        self._learn(list(set().union(*(pieces[1:] for pieces in cut)) - self.kept.keys()))
-        #: A text's first piece has no space before it.
-        heads = iter(self._encode([text if aside else pieces[0] for text, aside, pieces in zip(texts, whole, cut)]))
-        return [next(heads) + b"".join(map(self.kept.__getitem__, pieces[1:])) for pieces in cut]
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; null counts as empty."""
+        if not text:
+            return b""
+        if not self.by_piece or any(string in text for string in self.special):
+            return self._whole(text)
+        self.pieces.shrink()
+        first, *others = _CUT.split(text)
+        return self._whole(first) + b"".join(map(self.pieces.__getitem__, others))
 
 
 _encoder: Callable[[str], Encoder] = lru_cache(maxsize=1)(Encoder)
 
 
-def encoded(definition: str, texts: list[str | None], at_once: int = 256) -> Iterable[tuple[bytes, np.dtype]]:
-    """Ids of the texts, as bytes and their number type, a few at a time, with the encoder that this worker keeps."""
+def encoded(definition: str, texts: Iterable[str | None]) -> Iterator[tuple[bytes, np.dtype]]:
+    """The ids of each text, as bytes and their number type, with the encoder that this worker keeps."""
     encoder = _encoder(definition)
-    for begin in range(0, len(texts), at_once):
-        for ids in encoder.encode(texts[begin : begin + at_once]):
-            yield ids, encoder.dtype
+    for text in texts:
+        yield encoder.encode(text), encoder.dtype
