@@ -116,7 +116,7 @@ def _descend(labels: np.ndarray, places: list[np.ndarray], shares: list[np.ndarr
     return embeddings @ (output[1] - output[0]), float(bias[1] - bias[0])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 2500, size: int = 8, epochs: int = 6, rate: float = 1.0) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 1500, size: int = 8, epochs: int = 6, rate: float = 1.0) -> QualityModel:
     """Learns from at most ``per_class`` documents of either label; the labels' overall shares set the prior."""
     sample, share = labelled_sample(docs, labels, label, per_class)
     table = sample.mapInArrow(_features, "doc_id bigint, label int, places array<int>, shares array<float>").toArrow().sort_by("doc_id")
