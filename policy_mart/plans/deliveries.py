@@ -88,3 +88,20 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     ids = delivery.select(DELIVERY_ID).distinct()
     earlier = touched.join(ids, DELIVERY_ID, "left_anti").select(*current.columns)
     return untouched.unionByName(latest_delivery_rows(earlier.unionByName(delivery.select(*current.columns))))
+
+
+def merge_into_table(staging_dir: str, delivery: DataFrame) -> DataFrame:
+    """Apply ``delivery`` to the staging table kept in ``staging_dir`` and return the merged table.
+
+    Every merge writes a new version beside the earlier ones, and readers take the newest complete
+    one. Starting from files also keeps the plan of each merge as small as that of the first.
+    """
+    spark = delivery.sparkSession
+    versions = f"{staging_dir.rstrip('/')}/version-log"
+    spark.createDataFrame([], "version bigint").write.mode("ignore").parquet(versions)
+    newest = spark.read.parquet(versions).agg(F.max("version")).first()[0]
+    current = delivery.limit(0) if newest is None else spark.read.schema(delivery.schema).parquet(f"{staging_dir}/v{newest}")
+    version = 0 if newest is None else newest + 1
+    merge_delivery(current, delivery).write.mode("overwrite").parquet(f"{staging_dir}/v{version}")
+    spark.range(version, version + 1).select(F.col("id").alias("version")).write.mode("append").parquet(versions)
+    return spark.read.schema(delivery.schema).parquet(f"{staging_dir}/v{version}")

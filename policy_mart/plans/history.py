@@ -71,24 +71,16 @@ def agency_dim_history(staging: DataFrame) -> DataFrame:
 
 
 def merge_history(history: DataFrame, new_years: DataFrame) -> DataFrame:
-    """The history after adding years later than those it covers, from ``new_years`` staging rows.
+    """The history after adding the years in ``new_years`` staging rows, which replace those years if already covered.
 
-    A new run that continues an agency's current run (next year, same tuple)
-    extends it instead of opening a second row, so merging the same years again
-    changes nothing and merging year by year equals a rebuild.
+    The runs of the agencies concerned are turned back into one row per year and walked again, so
+    late and restated years take their place, merging the same years again changes nothing, and
+    merging year by year equals a rebuild. Other agencies' runs are kept as they are.
     """
-    last = history.groupBy(AGENCY_ID).agg(F.max("valid_to").alias("_covered"))
-    fresh = (
-        yearly_attributes(new_years)
-        .join(last, AGENCY_ID, "left")
-        .where(F.col("_covered").isNull() | (F.col(YEAR) > F.col("_covered")))
-        .drop("_covered")
-    )
-    # Each agency's current run, turned back into one row per covered year of that run,
-    # is walked again with the new years so that a continuing run simply grows.
-    current = history.where(F.col("is_current")).select(
+    fresh = yearly_attributes(new_years)
+    concerned = fresh.select(AGENCY_ID).distinct()
+    yearly = history.join(concerned, AGENCY_ID, "left_semi").select(
         AGENCY_ID, F.explode(F.sequence("valid_from", "valid_to")).alias(YEAR), *ATTRIBUTES
     )
-    rewalked = runs(current.unionByName(fresh))
-    closed = history.where(~F.col("is_current")).drop("is_current")
-    return mark_current(closed.unionByName(rewalked.drop("is_current")))
+    kept = yearly.join(fresh.select(AGENCY_ID, YEAR), [AGENCY_ID, YEAR], "left_anti").select(*fresh.columns)
+    return history.join(concerned, AGENCY_ID, "left_anti").select(*HISTORY_COLUMNS).unionByName(runs(kept.unionByName(fresh)))

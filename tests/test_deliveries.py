@@ -7,15 +7,14 @@ from policy_mart.plans import deliveries
 from policy_mart.sources.tables import read_figures
 
 
-def test_sequential_merge_equals_one_pass(spark, odd):
+def test_sequential_merge_equals_one_pass(spark, odd, tmp_path):
     staging = read_figures(spark, odd)
     order = [r[0] for r in staging.select("delivery_id", "delivered_at").distinct().orderBy("delivered_at", "delivery_id").collect()]
-    current = staging.limit(0)
     for delivery in order:
-        current = deliveries.merge_delivery(current, staging.where(staging.delivery_id == delivery)).checkpoint()
+        current = deliveries.merge_into_table(str(tmp_path), staging.where(staging.delivery_id == delivery))
     expected = rows(deliveries.latest_delivery_rows(staging))
     assert rows(current) == expected
-    again = deliveries.merge_delivery(current, staging.where(staging.delivery_id == order[-1]))
+    again = deliveries.merge_into_table(str(tmp_path), staging.where(staging.delivery_id == order[-1]))
     assert rows(again) == expected
 
 

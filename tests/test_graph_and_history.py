@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from compare import rows
 from policy_mart.plans import hierarchy, history
 from policy_mart.sources.tables import read_figures
 
@@ -93,3 +94,11 @@ def test_history_merge_year_by_year_equals_rebuild(spark, odd):
     rebuilt = history.agency_dim_history(staging)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
+
+
+def test_late_year_takes_its_place_in_the_history(spark, odd):
+    staging = read_figures(spark, odd)
+    years = [r[0] for r in staging.select("STAT_PROFILE_DATE_YEAR").distinct().where("STAT_PROFILE_DATE_YEAR IS NOT NULL").orderBy("STAT_PROFILE_DATE_YEAR").collect()]
+    late = years[len(years) // 2]
+    merged = history.merge_history(history.agency_dim_history(staging.where(f"STAT_PROFILE_DATE_YEAR != {late}")), staging.where(f"STAT_PROFILE_DATE_YEAR = {late}"))
+    assert rows(merged) == rows(history.agency_dim_history(staging))
