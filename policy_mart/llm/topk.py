@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS, BLOCK_QUERIES = 4096, 512
+SHARD_VECTORS, BLOCK_QUERIES = 8192, 512
 #: Depths at which the lists' offers are compared with what is known, as a share of the shard.
 DEPTHS = np.linspace(0, 1, 65)[1:]
 _SEEDS = 8
@@ -60,8 +60,8 @@ def _best(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ordered: np
     weights = query[used]
     falling = weights > 0
     depths = np.unique(np.maximum(1, (DEPTHS * count).astype(np.int64)))
-    offers = np.where(falling, ordered[used][:, depths - 1].T, ordered[used][:, count - depths].T) * weights
-    seeds = np.unique(np.where(falling[:, None], lists[used, : min(_SEEDS, count)], lists[used, ::-1][:, : min(_SEEDS, count)]))
+    offers = np.where(falling, ordered[np.ix_(used, depths - 1)].T, ordered[np.ix_(used, count - depths)].T) * weights
+    seeds = np.unique(np.where(falling[:, None], lists[:, :_SEEDS][used], lists[:, -_SEEDS:][used]))
     known = vectors[seeds[allowed[seeds]]] @ query
     if len(known) >= k:
         least = np.partition(known, len(known) - k)[len(known) - k]
@@ -72,11 +72,12 @@ def _best(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ordered: np
         met = np.flatnonzero(allowed)
     else:
         depth, offer = depths[enough[0]], offers[enough[0]]
-        read = np.where(falling[:, None], lists[used, :depth], lists[used, count - depth :])
-        values = np.where(falling[:, None], ordered[used, :depth], ordered[used, count - depth :])
-        above = offer.sum() + np.bincount(read.ravel(), (values * weights[:, None] - offer[:, None]).ravel(), count)
-        met = np.flatnonzero((above >= least) & allowed)
-    scores = vectors[met] @ query
+        bound = np.full(count, offer.sum())
+        for component, weight, next_offer, first in zip(used, weights, offer, np.where(falling, 0, count - depth)):
+            # A vector stands in a list once, so its bound can be changed in place.
+            bound[lists[component, first : first + depth]] += ordered[component, first : first + depth] * weight - next_offer
+        met = np.flatnonzero((bound >= least) & allowed)
+    scores = vectors[met] @ query if 4 * len(met) < count else (vectors @ query)[met]
     if len(scores) > k:
         chosen = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
         met, scores = met[chosen], scores[chosen]
@@ -92,8 +93,8 @@ def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 vectors, queries = parts.reshape(len(ids), width), queries.reshape(len(query_ids), query_width)
                 shared = min(width, query_width)
                 vectors, queries = np.ascontiguousarray(vectors[:, :shared]), queries[:, :shared]
-                lists = lists.reshape(width, len(ids))[:shared]
-                ordered = np.take_along_axis(vectors.T, lists.astype(np.int64), axis=1)
+                lists = lists.reshape(width, len(ids))[:shared].astype(np.intp)
+                ordered = np.take_along_axis(vectors.T, lists, axis=1)
                 found = []
                 for query_id, query in zip(query_ids, queries):
                     met, scores = _best(query, vectors, lists, ordered, ids != query_id, k)
