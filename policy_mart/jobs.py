@@ -48,7 +48,9 @@ def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse_root(spark: SparkSession) -> str:
-    return f"{shared_root(spark)}/warehouse"
+    """Where warehouses are published: the same folder for every application with the same settings."""
+    lasting = spark.conf.get("spark.policyMart.warehouse", None)
+    return lasting or f"{spark.conf.get('spark.checkpoint.dir', None) or shared_root(spark)}/warehouse"
 
 
 # Warehouse ---------------------------------------------------------------------------------
@@ -278,7 +280,12 @@ product_line_conflicts = _staging_job(quality.product_line_conflicts)
 
 # Deliveries --------------------------------------------------------------------------------
 
-staging_upsert_latest_delivery = _staging_job(deliveries.latest_delivery_rows)
+
+def staging_upsert_latest_delivery(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Merge the delivered figures into the staging table kept in ``staging_dir``; a new folder without it."""
+    return deliveries.merge_into_table(staging_dir or new_work_dir(spark, "staging"), _figures(spark, data_dir))
+
+
 restatement_changes = _staging_job(deliveries.restatement_changes)
 revenue_fact_incremental = _staging_job(deliveries.revenue_fact_current)
 

@@ -137,7 +137,7 @@ def build(
     write_table(
         staging.select(*columns).sortWithinPartitions(YEAR, AGENCY_ID), paths[STAGING], partition_by=[YEAR]
     )
-    write_table(revenue_fact(staging), paths[REVENUE_FACT])
+    write_table(revenue_fact(read_staging(spark, paths[STAGING], columns)), paths[REVENUE_FACT])
     write_table(agency_dim(staging, position), paths[AGENCY_DIM])
     write_table(product_dim(staging, position), paths[PRODUCT_DIM])
     for name, df in (extra or {}).items():

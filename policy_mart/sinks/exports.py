@@ -55,7 +55,7 @@ def read_extract(spark, path: str, fmt: str, schema) -> DataFrame:
     check_format(fmt)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(multiLine="true", **CSV_OPTIONS).csv(path)
 
 
 def dated_name(name: str, run_date: dt.date | None = None) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from compare import rows
+from policy_mart import jobs
 from policy_mart.plans import deliveries
 from policy_mart.sources.tables import read_figures
 
@@ -21,3 +22,12 @@ def test_sequential_merge_equals_one_pass(spark, odd, tmp_path):
 def test_as_of_after_last_delivery_is_current_staging(spark, odd):
     staging = read_figures(spark, odd)
     assert rows(deliveries.staging_as_of(staging, "2100-01-01 00:00:00")) == rows(deliveries.latest_delivery_rows(staging))
+
+
+def test_warehouse_folder_outlives_the_application(spark, tmp_path):
+    spark.conf.set("spark.policyMart.warehouse", str(tmp_path))
+    try:
+        assert jobs._warehouse_root(spark) == str(tmp_path)
+    finally:
+        spark.conf.unset("spark.policyMart.warehouse")
+    assert spark.sparkContext.getCheckpointDir().rpartition("/")[2] not in jobs._warehouse_root(spark)

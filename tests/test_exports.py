@@ -27,8 +27,6 @@ def test_extract_round_trip(spark, tmp_path, fmt):
     path = str(tmp_path / f"x.{fmt}")
     exports.write_extract(df, path, fmt)
     back = exports.read_extract(spark, path, fmt, df.schema)
-    if fmt == "csv":
-        back = spark.read.schema(df.schema).options(multiLine="true", **exports.CSV_OPTIONS).csv(path)
     assert rows(back) == rows(df)
 
 
