@@ -2,7 +2,8 @@
 
 The folder holds ``agency_figures.parquet`` (the delivered figures, i.e.
 staging), ``feed_lines.parquet`` (raw CSV lines as delivered) and
-``report_requests.parquet`` (the service's request log). Jobs that write tables
+``report_requests.parquet`` (the service's request log); the reserving jobs read
+``claims.parquet`` and ``claim_movements.parquet``. Jobs that write tables
 put them under the session's shared work folder (``spark.checkpoint.dir``).
 Report parameters default to an example agency and year and can be passed
 explicitly.
@@ -16,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policy_mart.plans import analytics, approximate, deliveries, history, hierarchy, models, quality, reports
+from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
 from policy_mart.schema import AGENCY_ATTRIBUTES, DIM_INDEX, FIGURE_COLUMNS, PRODUCT_ATTRIBUTES, STAGING_COLUMNS
@@ -29,6 +30,7 @@ from policy_mart.sources.tables import (
     read_feed_lines,
     read_figures,
     read_requests,
+    read_table,
     table_path,
     with_input_position,
 )
@@ -241,6 +243,9 @@ product_lifecycle = _staging_job(analytics.product_lifecycle)
 premium_anomalies = _staging_job(analytics.premium_anomalies)
 agencies_without_recent_data = _staging_job(analytics.agencies_without_recent_data)
 agency_product_year_gaps = _staging_job(analytics.agency_product_year_gaps)
+agency_premium_concentration_by_vendor = _staging_job(analytics.agency_premium_concentration_by_vendor)
+state_loss_ratio_outliers = _staging_job(analytics.state_loss_ratio_outliers)
+agency_cross_sell = _staging_job(sales.agency_cross_sell)
 approx_distinct_agencies_state_year = _staging_job(approximate.approx_distinct_agencies_state_year)
 approx_loss_ratio_quantiles = _staging_job(approximate.approx_loss_ratio_quantiles)
 agency_dim_history = _staging_job(history.agency_dim_history)
@@ -248,6 +253,22 @@ agency_hierarchy_roots = _staging_job(hierarchy.hierarchy_roots)
 agency_loss_ratio_forecast = _staging_job(models.loss_ratio_forecast)
 agency_segments = _staging_job(models.agency_segments)
 
+# Reserving ---------------------------------------------------------------------------------
+
+
+def loss_development_triangle(
+    spark: SparkSession, data_dir: str, valuation_date: dt.date = claims.VALUATION_DATE
+) -> DataFrame:
+    """Incurred losses and reported claims of each accident year at the end of every year since."""
+    booked = read_table(spark, data_dir, "claim_movements")
+    return claims.loss_development_triangle(read_table(spark, data_dir, "claims"), booked, valuation_date)
+
+
+def loss_reserve_estimate(spark: SparkSession, data_dir: str, valuation_date: dt.date = claims.VALUATION_DATE) -> DataFrame:
+    """Expected final losses and open reserve of each accident year and product line."""
+    return claims.loss_reserve_estimate(loss_development_triangle(spark, data_dir, valuation_date))
+
+
 # Data quality ------------------------------------------------------------------------------
 
 duplicate_rows_report = _staging_job(quality.duplicate_rows)
@@ -320,6 +341,3 @@ def request_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_requested_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_jobs.top_requested_agencies(read_requests(spark, data_dir))
-
-
-

@@ -279,6 +279,67 @@ def market_concentration_hhi(staging: DataFrame) -> DataFrame:
     )
 
 
+def agency_premium_concentration_by_vendor(staging: DataFrame, top_n: int = 5) -> DataFrame:
+    """How much of each vendor's written premium its largest agency and its ``top_n`` largest hold.
+
+    Vendor names count as equal if only case and surrounding spaces differ. Agencies
+    without positive premium are left out.
+    """
+    name = F.lower(F.trim(F.col(VENDOR)))
+    per_agency = (
+        staging.select(name.alias(VENDOR), AGENCY_ID, WRITTEN)
+        .where(F.col(VENDOR) != "")
+        .groupBy(VENDOR, AGENCY_ID)
+        .agg(money_sum(WRITTEN).alias("_w"))
+        .where(F.col("_w") > 0)
+    )
+    totals = per_agency.groupBy(VENDOR).agg(F.count(F.lit(1)).alias("n_agencies"), money_sum("_w").alias("written"))
+    # Only the first rows of each vendor are asked for, so every task cuts its part before the shuffle.
+    largest_first = Window.partitionBy(VENDOR).orderBy(F.desc("_w"), AGENCY_ID)
+    top = (
+        per_agency.withColumn("_r", F.row_number().over(largest_first))
+        .where(F.col("_r") <= top_n)
+        .groupBy(VENDOR)
+        .agg(
+            F.max(F.when(F.col("_r") == 1, F.col(AGENCY_ID))).alias("largest_agency_id"),
+            F.max("_w").alias("_largest"),
+            F.sum("_w").alias("_top"),
+        )
+    )
+    return totals.join(top, VENDOR).select(
+        VENDOR,
+        "n_agencies",
+        "written",
+        "largest_agency_id",
+        ratio("_largest", "written").alias("largest_share"),
+        ratio("_top", "written").alias("top_share"),
+    )
+
+
+def state_loss_ratio_outliers(staging: DataFrame, reach: float = 1.5) -> DataFrame:
+    """States whose loss ratio for a product line and year lies far outside the other states'.
+
+    Far outside means more than ``reach`` interquartile ranges below the first or above the
+    third quartile of all states. Rows without a two-letter state are left out.
+    """
+    rows = drop_null_keys(staging, [PROD_LINE, YEAR, EARNED, LOSSES]).withColumn(STATE_ABBR, F.upper(F.trim(F.col(STATE_ABBR))))
+    ratios = (
+        rows.where(F.col(STATE_ABBR).rlike(r"\A[A-Z]{2}\z"))
+        .groupBy(PROD_LINE, STATE_ABBR, YEAR)
+        .agg(money_sum(EARNED).alias("earned"), money_sum(LOSSES).alias("losses"))
+        .where(F.col("earned") > 0)
+        .withColumn("loss_ratio", ratio("losses", "earned"))
+    )
+    states = Window.partitionBy(PROD_LINE, YEAR)
+    spread = ratios.select(
+        "*",
+        F.percentile("loss_ratio", F.lit(0.25)).over(states).alias("q1"),
+        F.percentile("loss_ratio", F.lit(0.75)).over(states).alias("q3"),
+    )
+    margin = reach * (F.col("q3") - F.col("q1"))
+    return spread.where((F.col("loss_ratio") < F.col("q1") - margin) | (F.col("loss_ratio") > F.col("q3") + margin))
+
+
 def premium_rollup_state_product_year(staging: DataFrame) -> DataFrame:
     """Written premium by state, product and year, with state-year, state and grand subtotals."""
     rows = drop_null_keys(staging, [STATE_ABBR, PROD_ABBR, YEAR])

@@ -2,7 +2,7 @@
 
 Each statement states in plain SQL what its job returns, over the input tables
 registered as views under their names (``agency_figures``, ``feed_lines``,
-``report_requests``). The tests run them in DuckDB and compare with the Spark jobs.
+``report_requests``, ``claims``, ``claim_movements``). The tests run them in DuckDB and compare with the Spark jobs.
 """
 
 from __future__ import annotations

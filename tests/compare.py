@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["agency_figures", "feed_lines", "report_requests"]
+TABLES = ["agency_figures", "feed_lines", "report_requests", "claims", "claim_movements"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
