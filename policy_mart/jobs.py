@@ -23,7 +23,7 @@ from policy_mart.plans import warehouse
 from policy_mart.schema import AGENCY_ATTRIBUTES, DIM_INDEX, FIGURE_COLUMNS, PRODUCT_ATTRIBUTES, STAGING_COLUMNS
 from policy_mart.session import new_work_dir, shared_root
 from policy_mart.sinks import exports, jdbc
-from policy_mart.sources import feed
+from policy_mart.sources import csv_files, feed
 from policy_mart.sources.tables import (
     FIGURES,
     POSITION,
@@ -137,6 +137,30 @@ def feed_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = N
     return warehouse.table_counts(spark, {name: paths[name] for name in order})
 
 
+def load_csv(spark: SparkSession, path: str, root: str | None = None) -> dict[str, str]:
+    """Load the CSV files at ``path`` (a file, a folder or a pattern) as a new published warehouse; its table paths.
+
+    Records that can't be loaded go to its table ``quarantine``, with the reason. If
+    anything fails, also for want of files, the warehouse published before stays current.
+    """
+    landed = f"{new_work_dir(spark, 'csv')}/records"
+    exports.write_table(csv_files.read_csv_files(spark, path), landed)
+    records = with_input_position(spark, landed)
+    return warehouse.build(
+        spark,
+        records.where(F.col(feed.REASON) == feed.LOADED).select(*FIGURE_COLUMNS, POSITION),
+        root or _warehouse_root(spark),
+        POSITION,
+        extra={warehouse.QUARANTINE: records.where(F.col(feed.REASON) != feed.LOADED).select(feed.FILE, feed.LINE, feed.REASON)},
+    )
+
+
+def stored_staging(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The staging table of the warehouse published last."""
+    paths = warehouse.open_warehouse(spark, root or _warehouse_root(spark), FIGURE_COLUMNS)
+    return warehouse.read_staging(spark, paths[warehouse.STAGING], FIGURE_COLUMNS)
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace table AGENCY_DIM in a SQL database with the agency dimension and read it back.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,7 +101,9 @@ def published_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published run under ``root``, or ``None`` when nothing is published."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root}/{MANIFEST}")
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = manifest.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_path").limit(1).collect()
     return latest[0][0] if latest else None
