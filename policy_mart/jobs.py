@@ -332,7 +332,12 @@ def staging_upsert_latest_delivery(spark: SparkSession, data_dir: str, staging_d
 
 
 restatement_changes = _staging_job(deliveries.restatement_changes)
-revenue_fact_incremental = _staging_job(deliveries.revenue_fact_current)
+
+
+def revenue_fact_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the delivered figures into the staging and fact tables kept in ``root``; a new folder without it."""
+    root = root or new_work_dir(spark, "incremental")
+    return deliveries.merge_into_fact(f"{root}/fact", f"{root}/staging", _figures(spark, data_dir))
 
 
 def staging_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF) -> DataFrame:

@@ -16,6 +16,7 @@ from policy_mart.functions import money_sum
 from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.plans.warehouse import revenue_fact
 from policy_mart.schema import DELIVERED_AT, DELIVERY_ID, FACT_KEYS, LOSSES, MONEY, WRITTEN
+from policy_mart.sinks.versions import change_rows, current_rows
 
 
 def _delivery_order() -> F.Column:
@@ -90,18 +91,20 @@ def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     return untouched.unionByName(latest_delivery_rows(earlier.unionByName(delivery.select(*current.columns))))
 
 
+def replace_keys(fact: DataFrame, changed: DataFrame) -> DataFrame:
+    """``fact`` with the rows of ``changed`` in place of those with the same keys."""
+    return fact.join(changed.select(*FACT_KEYS), FACT_KEYS, "left_anti").select(*changed.columns).unionByName(changed)
+
+
 def merge_into_table(staging_dir: str, delivery: DataFrame) -> DataFrame:
-    """Apply ``delivery`` to the staging table kept in ``staging_dir`` and return the merged table.
+    """Apply ``delivery`` to the staging table kept in ``staging_dir`` and return the merged table."""
+    change_rows(staging_dir, delivery, merge_delivery)
+    return current_rows(delivery.sparkSession, staging_dir, delivery.schema)
 
-    Every merge writes a new version beside the earlier ones, and readers take the newest complete
-    one. Starting from files also keeps the plan of each merge as small as that of the first.
-    """
-    spark = delivery.sparkSession
-    versions = f"{staging_dir.rstrip('/')}/version-log"
-    spark.createDataFrame([], "version bigint").write.mode("ignore").parquet(versions)
-    newest = spark.read.parquet(versions).agg(F.max("version")).first()[0]
-    current = delivery.limit(0) if newest is None else spark.read.schema(delivery.schema).parquet(f"{staging_dir}/v{newest}")
-    version = 0 if newest is None else newest + 1
-    merge_delivery(current, delivery).write.mode("overwrite").parquet(f"{staging_dir}/v{version}")
-    spark.range(version, version + 1).select(F.col("id").alias("version")).write.mode("append").parquet(versions)
-    return spark.read.schema(delivery.schema).parquet(f"{staging_dir}/v{version}")
+
+def merge_into_fact(fact_dir: str, staging_dir: str, delivery: DataFrame) -> DataFrame:
+    """Apply ``delivery`` to staging, then sum anew the fact keys it sends; other keys keep their sums."""
+    sent = drop_null_keys(delivery, FACT_KEYS).select(*FACT_KEYS).distinct()
+    changed = revenue_fact(merge_into_table(staging_dir, delivery).join(sent, FACT_KEYS, "left_semi"))
+    change_rows(fact_dir, changed, replace_keys)
+    return current_rows(delivery.sparkSession, fact_dir, changed.schema)

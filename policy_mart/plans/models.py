@@ -1,10 +1,10 @@
 """Predictive analytics: next year's loss ratio, and segments of similar agencies.
 
-The forecast is a least-squares trend per agency and product line computed by
-Spark's regression aggregates (``regr_slope``, ``regr_intercept``), so it is one
-grouped aggregate over the yearly ratios. Segments come from Spark ML's
-k-means over standardised agency features; training passes over the data in
-parallel and never gathers it on the driver.
+Loss ratios are skewed: one large claim makes a year several times worse than the
+others and says little about the next. The forecast therefore starts from medians,
+and trusts an agency's own median the more, the more years it has. Segments come
+from Spark ML's k-means over standardised agency features; training passes over
+the data in parallel and never gathers it on the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from policy_mart.functions import both_present, money_sum, ratio
 from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.schema import AGENCY_ID, COMMERCIAL_LINE, EARNED, LOSSES, PROD_LINE, WRITTEN, YEAR
 
-MIN_TREND_YEARS = 3
+#: Years of an agency's own figures that weigh as much as its product line's.
+LINE_YEARS = 3
 
 
 def yearly_loss_ratios(staging: DataFrame) -> DataFrame:
@@ -33,33 +34,28 @@ def yearly_loss_ratios(staging: DataFrame) -> DataFrame:
 def loss_ratio_forecast(staging: DataFrame, before_year: int | None = None) -> DataFrame:
     """Predicted loss ratio for the year after each agency-line's last year of data.
 
-    With ``before_year`` only earlier years are used, which is how the forecast
-    is scored against a held-out year. Three or more years fit a linear trend;
-    fewer use their mean. Predictions are not allowed below 0.
+    It lies between the agency's median and that of its product line, which counts
+    as much as ``LINE_YEARS`` years of the agency. With ``before_year`` only earlier
+    years are used, which is how the forecast is scored against a held-out year.
     """
     ratios = yearly_loss_ratios(staging)
     if before_year is not None:
         ratios = ratios.where(F.col(YEAR) < before_year)
-    x = F.col(YEAR).cast("double")
-    y = F.col("loss_ratio")
-    fitted = ratios.groupBy(AGENCY_ID, PROD_LINE).agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.max(YEAR).alias("last_year"),
-        F.avg(y).alias("_mean"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
+    own = ratios.groupBy(AGENCY_ID, PROD_LINE).agg(
+        F.count(F.lit(1)).alias("n_years"), F.max(YEAR).alias("last_year"), F.median("loss_ratio").alias("agency_median")
     )
-    target = (F.col("last_year") + 1).cast("int")
-    trend = F.col("_intercept") + F.col("_slope") * target.cast("double")
-    use_trend = (F.col("n_years") >= MIN_TREND_YEARS) & F.col("_slope").isNotNull()
-    return fitted.select(
+    lines = ratios.groupBy(PROD_LINE).agg(F.percentile_approx("loss_ratio", 0.5).alias("line_median"))
+    years = F.col("n_years")
+    blend = (years * F.col("agency_median") + LINE_YEARS * F.col("line_median")) / (years + LINE_YEARS)
+    return own.join(lines, PROD_LINE).select(
         AGENCY_ID,
         PROD_LINE,
         "n_years",
         "last_year",
-        target.alias("forecast_year"),
-        F.greatest(F.when(use_trend, trend).otherwise(F.col("_mean")), F.lit(0.0)).alias("predicted_loss_ratio"),
-        F.when(use_trend, F.lit("trend")).otherwise(F.lit("mean")).alias("method"),
+        (F.col("last_year") + 1).cast("int").alias("forecast_year"),
+        blend.alias("predicted_loss_ratio"),
+        "agency_median",
+        "line_median",
     )
 
 
@@ -104,26 +100,28 @@ def agency_features(staging: DataFrame) -> DataFrame:
     return totals.join(growth, AGENCY_ID).select(
         AGENCY_ID,
         F.log1p(F.greatest(F.col("_w").cast("double"), F.lit(0.0))).alias("log_written"),
-        F.greatest(F.least(F.col("growth"), F.lit(10.0)), F.lit(-1.0)).alias("growth"),
+        "growth",
         F.coalesce(ratio("_cl", "_w"), F.lit(0.0)).alias("cl_share"),
-        F.coalesce(F.least(ratio("_l", "_e"), F.lit(10.0)), F.lit(0.0)).alias("loss_ratio"),
+        F.coalesce(ratio("_l", "_e"), F.lit(0.0)).alias("loss_ratio"),
     )
 
 
 def agency_segments(staging: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign every agency to one of ``k`` segments of similar size, growth, mix and losses.
 
-    Growth and loss ratio are bounded before scaling so that a few extreme
-    agencies do not become segments of their own.
+    Growth and loss ratio are compared on a scale that is logarithmic for large values,
+    so that a few extreme agencies do not become segments of their own.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = agency_features(staging)
+    features = agency_features(staging).select(
+        "*", F.asinh(10 * F.col("growth")).alias("_growth"), F.asinh(10 * F.col("loss_ratio")).alias("_loss_ratio")
+    )
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
+            VectorAssembler(inputCols=["log_written", "_growth", "cl_share", "_loss_ratio"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
             KMeans(featuresCol="_scaled", predictionCol="segment", k=k, seed=seed, maxIter=50),
         ]

@@ -8,8 +8,6 @@ requests.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,40 +29,19 @@ def requests_for(requests: DataFrame, endpoint: str) -> DataFrame:
 def request_extract_sizes(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and written premium each accounts-receivable request would return.
 
-    Requests are split by which criteria they supply (eight patterns). For each
-    pattern the fact is aggregated by exactly those columns and the requests of
-    that pattern join it on them, so no request is matched row by row against
-    the fact. Requests matching nothing get 0 rows and 0 premium.
+    One cube of the fact holds the answer to every combination of criteria, with
+    null where a criterion isn't given; the fact's own keys are never null. Requests
+    join it on all three. Requests matching nothing get 0 rows and 0 premium.
     """
-    ar = requests_for(requests, "accounts-receivable")
-    parts = []
-    for present in product([True, False], repeat=len(_CRITERIA)):
-        cond = F.lit(True)
-        for (param, _), has in zip(_CRITERIA, present):
-            cond = cond & (F.col(param).isNotNull() if has else F.col(param).isNull())
-        used = [(param, col) for (param, col), has in zip(_CRITERIA, present) if has]
-        asked = ar.where(cond).select(REQUEST_ID, *[F.col(p).alias(c) for p, c in used])
-        if used:
-            sizes = fact.groupBy(*[c for _, c in used]).agg(
-                F.count(F.lit(1)).alias("n_rows"), money_sum(WRITTEN).alias("written")
-            )
-            answered = asked.join(sizes, [c for _, c in used], "left")
-        else:
-            # No criterion: every request of this pattern gets the totals of the whole fact,
-            # a single-row aggregate.
-            totals = fact.agg(F.count(F.lit(1)).alias("n_rows"), money_sum(WRITTEN).alias("written"))
-            answered = asked.join(F.broadcast(totals), how="left")
-        parts.append(
-            answered.select(
-                REQUEST_ID,
-                F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"),
-                F.coalesce("written", F.lit(0).cast(MONEY)).alias("written"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    asked = requests_for(requests, "accounts-receivable").select(REQUEST_ID, *[F.col(param).alias(f"_{param}") for param, _ in _CRITERIA])
+    columns = [column for _, column in _CRITERIA]
+    sizes = fact.cube(*columns).agg(F.count(F.lit(1)).alias("n_rows"), money_sum(WRITTEN).alias("written"))
+    same = [F.col(f"_{param}").eqNullSafe(F.col(column)) for param, column in _CRITERIA]
+    return asked.join(sizes, same, "left").select(
+        REQUEST_ID,
+        F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"),
+        F.coalesce("written", F.lit(0).cast(MONEY)).alias("written"),
+    )
 
 
 def request_batch_cash_flows(requests: DataFrame, staging: DataFrame) -> DataFrame:

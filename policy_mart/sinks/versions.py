@@ -1,0 +1,72 @@
+"""Tables kept by reporting year and changed by rewriting only the years concerned.
+
+Every change is a version: it writes the rows of its years anew, beside the earlier
+ones, and then adds one log entry that names the version in force for every year.
+Readers follow the newest entry, so they never see half a change. Repeating a
+version, as a restarted stream does, replaces what it wrote before.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from policy_mart.schema import YEAR
+
+VERSION = "version"
+LOG = "entry bigint, year int, version bigint"
+
+
+def _in_force(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, dict[int | None, int]]:
+    """The newest log entry (older than ``before``, if given), and the version of every year; -1 and none at first."""
+    path = f"{root}/log"
+    spark.createDataFrame([], LOG).write.mode("ignore").parquet(path)
+    log = spark.read.schema(LOG).parquet(path)
+    if before is not None:
+        log = log.where(F.col("entry") < before)
+    newest = log.agg(F.max("entry")).first()[0]
+    if newest is None:
+        return -1, {}
+    return newest, {row.year: row.version for row in log.where(F.col("entry") == newest).collect()}
+
+
+def _rows(spark: SparkSession, root: str, schema: T.StructType, versions: dict[int | None, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
+    chosen = F.lit(False)
+    for year, version in versions.items():
+        same_year = F.col(YEAR).isNull() if year is None else F.col(YEAR) == year
+        chosen = chosen | (same_year & (F.col(VERSION) == version))
+    return spark.read.schema(stored).parquet(f"{root}/rows").where(chosen).select(*schema.names)
+
+
+def current_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The table as of its newest version."""
+    return _rows(spark, root, schema, _in_force(spark, root)[1])
+
+
+def change_rows(
+    root: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
+) -> None:
+    """Replace the years that ``changes`` touches by ``combine(their current rows, changes)``.
+
+    ``version`` is the change's number if it may be repeated; otherwise it is the next one.
+    """
+    spark = changes.sparkSession
+    changes = changes.persist()
+    try:
+        touched = [row[0] for row in changes.select(YEAR).distinct().collect()]
+        newest, versions = _in_force(spark, root, version)
+        version = newest + 1 if version is None else version
+        current = _rows(spark, root, changes.schema, {year: versions[year] for year in touched if year in versions})
+        rows = combine(current, changes).hint("rebalance", YEAR)
+        rows.write.mode("overwrite").partitionBy(YEAR).parquet(f"{root}/rows/{VERSION}={version}")
+        versions |= dict.fromkeys(touched, version)
+        log = [(version, year, number) for year, number in versions.items()]
+        spark.createDataFrame(log, LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    finally:
+        changes.unpersist()

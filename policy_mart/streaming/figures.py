@@ -1,31 +1,35 @@
 """Streams of agency figures: the live revenue fact, deduplicated staging and upserted staging.
 
 * The revenue fact is a stateful streaming aggregate by the fact keys in update
-  mode: each micro-batch emits the keys it changed with their new totals, and
-  the fact is the newest total of every key. Late rows for old years simply
+  mode: each micro-batch emits the keys it changed with their new totals, which
+  replace the old ones in the fact table. Late rows for old years simply
   update their key; there is no watermark because no key ever closes.
 * Deduplicated staging drops rows equal in every column to one already
   landed. Copies share their delivery time, so a watermark on
-  ``delivered_at`` bounds the deduplication state.
-* Upserted staging applies each batch of deliveries by natural key. Staging
-  is stored by reporting year; a batch rewrites only the years it touches,
-  and a small manifest per batch records which folder holds each year.
+  ``delivered_at`` bounds the deduplication state. Figures must therefore
+  arrive in the order of ``delivered_at``, at most an hour late.
+* Upserted staging applies each batch of deliveries by natural key.
+
+Both kept tables are stored by reporting year, and a batch rewrites only the
+years it touches.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from policy_mart.operators.reshape import drop_null_keys
-from policy_mart.plans.deliveries import merge_delivery
-from policy_mart.schema import DELIVERED_AT, FACT_KEYS, FACT_MEASURES, MONEY, YEAR
-from policy_mart.streaming.batches import batch_path, write_batch
+from policy_mart.plans.deliveries import merge_delivery, replace_keys
+from policy_mart.schema import DELIVERED_AT, FACT_KEYS, FACT_MEASURES, FIGURE_TYPES, MONEY
+from policy_mart.sinks.versions import change_rows, current_rows
 
 DEDUP_DELAY = "1 hour"
+FACT_SCHEMA = T.StructType(
+    [*(T.StructField(k, dict(FIGURE_TYPES)[k]) for k in FACT_KEYS), *(T.StructField(m, MONEY) for m in FACT_MEASURES)]
+)
 
 
 def _trigger(writer, available_now: bool):
@@ -42,21 +46,16 @@ def start_fact(figures: DataFrame, root: str, checkpoint: str, available_now: bo
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/updates", batch_id)
+        stored = [F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in FACT_MEASURES]
+        change_rows(root, batch.select(*FACT_KEYS, *stored), replace_keys, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact as of the last completed batch: each key's newest totals, all-null sums as 0."""
-    updates = spark.read.parquet(f"{root}/updates")
-    newest = updates.groupBy(*FACT_KEYS).agg(
-        F.max_by(F.struct(*FACT_MEASURES), F.col("batch")).alias("_t")
-    )
-    return newest.select(
-        *FACT_KEYS, *[F.coalesce(F.col(f"_t.{m}"), F.lit(0)).cast(MONEY).alias(m) for m in FACT_MEASURES]
-    )
+    """The fact table as of the last completed batch."""
+    return current_rows(spark, root, FACT_SCHEMA)
 
 
 # Deduplicated staging ---------------------------------------------------------------------
@@ -77,78 +76,11 @@ def start_dedup(figures: DataFrame, path: str, checkpoint: str, available_now: b
 # Upserted staging -------------------------------------------------------------------------
 
 
-def _manifest_path(root: str) -> str:
-    return f"{root}/_manifest"
-
-
-def _committed(spark: SparkSession, root: str, before: int | None = None) -> dict:
-    """Year folders of the newest committed batch (older than ``before`` when given)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(_manifest_path(root))
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return {}
-    ids = sorted(
-        int(st.getPath().getName().split(".")[0])
-        for st in fs.listStatus(path)
-        if st.getPath().getName().endswith(".json")
-    )
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
-        return {}
-    text = spark.read.text(f"{_manifest_path(root)}/{ids[-1]:012d}.json", wholetext=True).first()[0]
-    return json.loads(text)
-
-
-def _write_manifest(spark: SparkSession, root: str, batch_id: int, years: dict) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(f"{_manifest_path(root)}/{batch_id:012d}.json")
-    staging_file = jvm.org.apache.hadoop.fs.Path(f"{_manifest_path(root)}/.{batch_id:012d}.json.tmp")
-    fs = final.getFileSystem(conf)
-    out = fs.create(staging_file, True)
-    out.write(bytearray(json.dumps(years, sort_keys=True), "utf-8"))
-    out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(staging_file, final)
-
-
-def _year_key(year) -> str:
-    return "null" if year is None else str(year)
-
-
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _read_years(spark: SparkSession, folders: dict, schema) -> DataFrame:
-    out = spark.createDataFrame([], schema)
-    for base, folder in folders.values():
-        out = out.unionByName(spark.read.schema(schema).option("basePath", base).parquet(folder))
-    return out
-
-
 def start_upsert(figures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Apply each micro-batch of deliveries to staging under ``root``, replacing the keys it sends."""
-    schema = figures.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        years = _committed(spark, root, before=batch_id)
-        touched = [_year_key(r[0]) for r in batch.select(YEAR).distinct().collect()]
-        current = _read_years(spark, {y: years[y] for y in touched if y in years}, schema)
-        out = batch_path(f"{root}/years", batch_id)
-        merge_delivery(current, batch).write.mode("overwrite").partitionBy(YEAR).parquet(out)
-        for year in touched:
-            years[year] = [out, f"{out}/{YEAR}={NULL_FOLDER if year == 'null' else year}"]
-        _write_manifest(spark, root, batch_id, years)
+        change_rows(root, batch, merge_delivery, batch_id)
 
     writer = figures.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
-
-
-def upserted_staging(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Staging as of the newest committed batch."""
-    return _read_years(spark, _committed(spark, root), schema)

@@ -2,24 +2,22 @@
 
 The log arrives in ``logged_at`` order; an entry may reach it up to an hour
 after it was made. A one-hour watermark on ``requested_at`` keeps every entry
-logged within the hour and lets the state of older windows be dropped. The
-aggregate runs in update mode: each micro-batch writes the windows it changed
-under its batch id, and the counts are the newest value of every window.
+logged within the hour. A window is written once, when the watermark has passed
+it and its count can no longer change; its state is dropped then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policy_mart.streaming.batches import write_batch
-
 WINDOW = "10 minutes"
 LATENESS = "1 hour"
 
 
 def start(requests: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the counts of closed windows to the Parquet table at ``root``."""
     counts = (
         requests.withWatermark("requested_at", LATENESS)
         .groupBy(F.window("requested_at", WINDOW), "endpoint")
@@ -32,17 +30,11 @@ def start(requests: DataFrame, root: str, checkpoint: str, available_now: bool =
         )
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{root}/updates", batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = (
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", root)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The newest count of every window and endpoint."""
-    updates = spark.read.parquet(f"{root}/updates")
-    return updates.groupBy("window_start", "endpoint").agg(
-        F.max_by(F.struct("window_end", "n_requests"), F.col("batch")).alias("_c")
-    ).select("window_start", "_c.window_end", "endpoint", "_c.n_requests")

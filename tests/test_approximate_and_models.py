@@ -1,8 +1,9 @@
-"""Approximate answers stay inside their error bounds; forecasts agree with a direct fit."""
+"""Approximate answers stay inside their error bounds; forecasts beat the mean, and segments hold similar agencies."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from policy_mart.plans import analytics, approximate, models
@@ -49,27 +50,33 @@ def test_top_requested_agencies_exact(spark, sf001):
     assert got == [(i + 1, a, n) for i, (n, a) in enumerate(counts)]
 
 
-def test_trend_forecast_matches_least_squares(spark, sf001):
+def test_forecast_lies_between_agency_and_line(spark, sf001):
     staging = read_figures(spark, sf001)
-    ratios = models.yearly_loss_ratios(staging).collect()
     series = {}
-    for r in ratios:
-        series.setdefault((r.AGENCY_ID, r.PROD_LINE), []).append((r.STAT_PROFILE_DATE_YEAR, r.loss_ratio))
-    for r in models.loss_ratio_forecast(staging).collect():
-        pts = sorted(series[(r.AGENCY_ID, r.PROD_LINE)])
-        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts])
-        if r.method == "trend":
-            slope, intercept = np.polyfit(xs, ys, 1)
-            expected = max(intercept + slope * (xs.max() + 1), 0.0)
-        else:
-            expected = max(ys.mean(), 0.0)
-        assert abs(r.predicted_loss_ratio - expected) <= 1e-6 * max(1.0, abs(expected))
-
-
-def test_forecast_scored_on_held_out_year(spark, sf001):
-    staging = read_figures(spark, sf001)
-    score = models.forecast_error(staging, holdout_year=2017).first()
-    assert score.n_pairs > 0 and score.forecast_mae is not None and score.mean_mae is not None
+    for r in models.yearly_loss_ratios(staging).collect():
+        series.setdefault((r.AGENCY_ID, r.PROD_LINE), []).append(r.loss_ratio)
+    found = models.loss_ratio_forecast(staging).collect()
+    assert {(r.AGENCY_ID, r.PROD_LINE) for r in found} == series.keys()
+    for r in found:
+        own = series[r.AGENCY_ID, r.PROD_LINE]
+        assert abs(r.agency_median - np.median(own)) < 1e-9
+        expected = (len(own) * np.median(own) + 3 * r.line_median) / (len(own) + 3)
+        assert abs(r.predicted_loss_ratio - expected) < 1e-9
+
+
+@pytest.mark.parametrize("year", [2014, 2015, 2016, 2017])
+def test_forecast_beats_the_mean_of_past_years(spark, sf001, year):
+    score = models.forecast_error(read_figures(spark, sf001), holdout_year=year).first()
+    assert score.n_pairs > 100 and score.forecast_mae < 0.95 * score.mean_mae
+
+
+def test_segments_are_tighter_than_random_groups(spark, sf001):
+    found = models.agency_segments(read_figures(spark, sf001)).toPandas()
+    features = found[models.FEATURES].rank(pct=True)
+    spread = lambda groups: sum(((group - group.mean()) ** 2).to_numpy().sum() for _, group in features.groupby(groups))
+    shuffled = np.random.default_rng(0).permutation(found["segment"])
+    assert found["segment"].value_counts().min() > 1
+    assert spread(found["segment"].to_numpy()) < 0.8 * spread(shuffled)
 
 
 def test_segments_cover_every_agency_once(spark, odd):

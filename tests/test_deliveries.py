@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from compare import rows
 from policy_mart import jobs
 from policy_mart.plans import deliveries
@@ -31,3 +33,14 @@ def test_warehouse_folder_outlives_the_application(spark, tmp_path):
     finally:
         spark.conf.unset("spark.policyMart.warehouse")
     assert spark.sparkContext.getCheckpointDir().rpartition("/")[2] not in jobs._warehouse_root(spark)
+
+
+def test_fact_follows_deliveries_and_keeps_other_years(spark, odd, tmp_path):
+    staging = read_figures(spark, odd)
+    fact, kept = str(tmp_path / "fact"), str(tmp_path / "staging")
+    deliveries.merge_into_fact(fact, kept, staging)
+    late = staging.where("STAT_PROFILE_DATE_YEAR = 2015").withColumns({"delivery_id": F.lit(10**9), "delivered_at": F.lit("2100-01-01").cast("timestamp"), "WRTN_PREM_AMT": F.lit(1).cast("decimal(19,2)")})
+    late = late.select(*[F.col(c).cast(staging.schema[c].dataType).alias(c) for c in staging.columns])
+    merged = deliveries.merge_into_fact(fact, kept, late)
+    assert rows(merged) == rows(deliveries.revenue_fact_current(staging.unionByName(late)))
+    assert [path.name for path in (tmp_path / "fact/rows/version=1").glob("STAT*")] == ["STAT_PROFILE_DATE_YEAR=2015"]
