@@ -17,6 +17,9 @@ REQUESTS = "report_requests"
 
 POSITION = "_input_position"
 
+#: Up to so many files, their row offsets (a path and a number each) are sent to every task.
+BROADCAST_FILES = 50_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -42,7 +45,8 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_input_position(spark: SparkSession, path: str, name: str = POSITION) -> DataFrame:
     """Read a Parquet table with an extra bigint column: the row's 0-based input position."""
-    raw = spark.read.parquet(path).select(
+    table = spark.read.parquet(path)
+    raw = table.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row_in_file"),
@@ -52,6 +56,8 @@ def with_input_position(spark: SparkSession, path: str, name: str = POSITION) ->
     per_file = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = per_file.select("_file", (F.sum("_rows").over(before) - F.col("_rows")).alias("_offset"))
+    if len(table.inputFiles()) <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return (
         raw.join(offsets, "_file")
         .withColumn(name, F.col("_offset") + F.col("_row_in_file"))

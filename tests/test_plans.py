@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from policy_mart import jobs
+from policy_mart.plans import reports, warehouse
+from policy_mart.sources.tables import read_figures, with_input_position
 
 
 def _plan(df) -> str:
@@ -15,9 +17,6 @@ def test_agency_filter_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_fact_scan_reads_only_its_columns(spark, sf001):
-    from policy_mart.plans import warehouse
-    from policy_mart.sources.tables import read_figures
-
     plan = _plan(warehouse.revenue_fact(read_figures(spark, sf001)))
     scan = plan[plan.index("FileScan parquet"):].split("\n")[0]
     read = {c.split("#")[0] for c in scan[scan.index("[") + 1 : scan.index("]")].split(",")}
@@ -36,3 +35,18 @@ def test_no_python_evaluation_in_batch_jobs(spark, sf001):
     for name in ["cash_flows_all_agencies", "profitability_all", "agency_scorecard", "request_extract_sizes", "feed_quarantine"]:
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_input_position_leaves_rows_where_they_are(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = _plan(with_input_position(spark, f"{sf001}/agency_figures.parquet"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_over_all_agencies_scan_once(spark, sf001):
+    plan = _plan(reports.cash_flows_all_agencies(read_figures(spark, sf001)))
+    assert plan.count("FileScan") == 1
