@@ -9,7 +9,7 @@ of its segments in a table of exact segments, and complete distances decide. Equ
 are merged beforehand: thousands of copies cost as much as one document.
 
 Null and empty texts have fingerprint zero and are linked like any other. Rows that share an id
-count as one document.
+count as one document; rows without an id are documents of their own.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def _ball(width: int, radius: int) -> list[int]:
 
 
 def near_pairs(prints: DataFrame, distance: int = 2, segments: int = 2) -> DataFrame:
-    """Pairs of rows of ``prints`` (distinct ``print``, with ``id``) that differ in 1 to ``distance`` bits, as ``one`` and ``other``."""
+    """Pairs of fingerprints among ``prints`` (distinct ``print``) that differ in 1 to ``distance`` bits, as ``one`` and ``other``."""
     if segments < 2 or BITS % segments or distance < 0:
         raise ValueError("two or more segments must divide 64 bits, and the distance can't be negative")
     width = BITS // segments
@@ -74,32 +74,44 @@ def near_pairs(prints: DataFrame, distance: int = 2, segments: int = 2) -> DataF
         reach = radius if number <= wider else radius - 1
         if reach >= 0:
             segment = F.shiftrightunsigned("print", number * width).bitwiseAND(F.lit((1 << width) - 1))
-            table = prints.select(F.lit(number).alias("segment"), segment.alias("key"), F.col("print").alias("other_print"), F.col("id").alias("other"))
+            table = prints.select(F.lit(number).alias("segment"), segment.alias("key"), F.col("print").alias("other"))
             flips = F.array(*(F.lit(flip).cast("bigint") for flip in _ball(width, reach)))
-            probes = prints.select(F.lit(number).alias("segment"), segment.alias("exact"), "print", F.col("id").alias("one"), F.explode(flips).alias("flip"))
-            lookups.append((probes.select("segment", F.col("exact").bitwiseXOR(F.col("flip")).alias("key"), "print", "one"), table))
+            probes = prints.select(F.lit(number).alias("segment"), segment.alias("exact"), F.col("print").alias("one"), F.explode(flips).alias("flip"))
+            lookups.append((probes.select("segment", F.col("exact").bitwiseXOR(F.col("flip")).alias("key"), "one"), table))
     probes, table = lookups[0]
     for more_probes, more_table in lookups[1:]:
         probes, table = probes.unionByName(more_probes), table.unionByName(more_table)
-    close = F.bit_count(F.col("print").bitwiseXOR(F.col("other_print"))) <= distance
-    found = probes.join(table, (probes.segment == table.segment) & (probes.key == table.key) & (F.col("print") < F.col("other_print")) & close)
+    close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance
+    found = probes.join(table, (probes.segment == table.segment) & (probes.key == table.key) & (F.col("one") < F.col("other")) & close)
     return found.select("one", "other")
 
 
+def _groups(printed: DataFrame, first: Column, distance: int, segments: int) -> DataFrame:
+    """Every distinct ``print`` of a table with ``doc_id`` and ``print``, with the least ``first`` of its rows and its ``group``."""
+    prints = stored(printed.groupBy("print").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    same_id = printed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low != high")
+    shared = printed.join(same_id, "doc_id").select(F.col("print").alias("one"), F.col("low").alias("other"))
+    linked = connected_components(near_pairs(prints.select("print"), distance, segments).unionByName(shared))
+    joined = prints.join(linked, F.col("print") == F.col("node"), "left")
+    return stored(joined.select("print", "first", F.coalesce("component", "print").alias("group")), "fingerprint-groups")
+
+
 def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, segments: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` per row of ``docs``: the smallest id in its group."""
+    """``doc_id``, ``fingerprint`` and ``component_id`` per row of ``docs``: the smallest id in its group, null if none has an id."""
     printed = stored(docs.select("doc_id", fingerprints("text", shingle).alias("print")), "fingerprints")
-    prints = stored(printed.groupBy("print").agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last")), "distinct-fingerprints")
-    same_id = printed.groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low != high")
-    shared = printed.join(same_id.select("doc_id"), "doc_id").join(prints.select("print", "id"), "print").select(F.col("doc_id").alias("one"), F.col("id").alias("other"))
-    groups = connected_components(near_pairs(prints, distance, segments).unionByName(shared))
-    label = F.coalesce("component", "id").alias("component_id")
-    labels = prints.join(groups, F.col("id") == F.col("node"), "left").select("print", label)
-    labels = stored(labels, "fingerprint-groups")
+    groups = _groups(printed, F.col("doc_id"), distance, segments)
+    least = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    labels = stored(groups.join(least, "group").select("print", "component_id"), "fingerprint-labels")
     return printed.join(labels, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its group; all columns are kept."""
-    first = near_duplicates(docs, distance, shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+def without_near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, segments: int = 2) -> DataFrame:
+    """One row of ``docs`` per group, with all its columns: one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key that is stored with them, since ids may repeat or be missing.
+    """
+    marked = docs.select(F.struct("*").alias("doc"), "doc_id", F.monotonically_increasing_id().alias("key"), fingerprints("text", shingle).alias("print"))
+    printed = stored(marked, "fingerprinted-rows")
+    by_id = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    first = _groups(printed, by_id, distance, segments).groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.key").alias("first_key"))
+    return printed.join(first, F.col("key") == F.col("first_key"), "left_semi").select("doc.*")

@@ -91,6 +91,19 @@ def test_fingerprints_and_groups(spark, texts):
     assert {r.doc_id for r in simhash.without_near_duplicates(docs).collect()} == set(group.values())
 
 
+def test_one_row_stays_per_group_of_near_duplicates(spark):
+    """Ids repeat or are missing; the texts are made up for the test."""
+    one, two, three = ("red green blue", "salt pepper", "north south east west")
+    rows = [(5, one), (5, one), (5, one), (None, one), (None, two), (None, two), (7, three), (7, "up down"), (None, "up down"), (None, "left right")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    kept = [(r.doc_id, r.text) for r in simhash.without_near_duplicates(docs).collect()]
+    assert len(kept) == 4
+    assert {(5, one), (None, two), (None, "left right")} < set(kept)
+    assert [doc_id for doc_id, _ in kept].count(7) == 1
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {(5, 5), (None, 5), (None, None), (7, 7), (None, 7)}
+
+
 def test_tokens_counted_once_and_read_back(spark, texts, tmp_path, monkeypatch):
     from tokenizers import Tokenizer
 
