@@ -110,14 +110,14 @@ def _search(texts: pa.Array, bench: _Benchmark, window: int) -> pa.Array:
     order = np.lexsort((at, item, row))
     at, item, row, length = at[order], item[order], row[order], length[order]
     fresh = np.ones(len(at), bool)
-    fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] != at[:-1] + 1)
+    fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] > at[:-1] + 1)
     heads = np.flatnonzero(fresh)
-    tails = np.append(heads[1:], len(at))[: len(heads)] - 1
+    ends = np.maximum.reduceat(at + length, heads)
     matches = pa.StructArray.from_arrays(
         [
             pa.array(bench.names, pa.string()).take(pa.array(item[heads])),
             pa.array((at - words.first[row])[heads], pa.int32()),
-            pa.array((at[tails] + length[tails] - at[heads]), pa.int32()),
+            pa.array(ends - at[heads], pa.int32()),
         ],
         ["item_id", "start", "length"],
     )

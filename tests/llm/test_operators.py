@@ -66,6 +66,15 @@ def test_benchmark_overlap(spark, texts, window, block, monkeypatch):
     assert {r.doc.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("item", [1, None])
+def test_short_benchmark_text_does_not_cut_a_longer_match(spark, item):
+    words = [f"w{at}" for at in range(20)]
+    benchmark = spark.createDataFrame([(item, " ".join(words[:14])), (item, "w0 w1"), (item, "w2 w3")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words))], SCHEMA)
+    found = decontaminate.benchmark_overlap(docs, benchmark).first()
+    assert ([(match.start, match.length) for match in found.matches], found.n_hit) == ([(0, 14)], 14)
+
+
 def test_fingerprints_and_groups(spark, texts):
     def plain(text):
         words = (text or "").split()
