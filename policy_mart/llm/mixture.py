@@ -8,7 +8,8 @@ that bucket is divided further. Nothing is sorted by document, reruns agree, and
 most rows is a few thousand histogram rows like any other.
 
 Null texts have size zero. Documents without a source are a source of their own. Rows that are equal
-in id and text share their draw and are taken alike.
+in id and text share their draw; if the budget ends among them, a second draw by row decides which of
+them are taken, so as many are as the target has room for.
 """
 
 from __future__ import annotations
@@ -53,34 +54,48 @@ def targets(sizes: DataFrame, weights: Sequence[float], share: float, most: floa
     return sources.select("source", "source_size", F.coalesce(F.least("limit", shared), "limit").alias("target"))
 
 
+def _drawn(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of ``docs`` with ``source``, ``size``, ``draw`` and ``row_draw``, which differs between equal rows.
+
+    Row numbers hold for one reading only, so the rows are stored with their draws.
+    """
+    row_draw = draw_of(F.monotonically_increasing_id())
+    return stored(docs.select(*columns, "source", size_of("text").alias("size"), draw_of("doc_id", "text").alias("draw"), row_draw.alias("row_draw")), "drawn-rows")
+
+
 def thresholds(drawn: DataFrame, goals: DataFrame) -> DataFrame:
-    """``goals`` with ``copies`` of every document of the source, and ``below``: smaller draws are taken once more.
+    """``goals`` with ``copies`` of every document of the source, and ``below`` and ``row_below``.
 
-    ``drawn`` has ``source``, ``size`` and ``draw`` per document.
+    Smaller draws than ``below`` are taken once more; of the rows that draw ``below`` itself, those
+    with a smaller ``row_draw`` than ``row_below``. ``drawn`` has ``source``, ``size`` and both draws per row.
     """
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = stored(goals.withColumn("copies", full).withColumn("need", F.col("target") - F.col("copies") * F.col("source_size")).withColumn("below", F.lit(0).cast("bigint")), "mixture-plan")
-    for level in range(LEVELS):
+    need, zero = F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0).cast("bigint")
+    plan = stored(goals.withColumn("copies", full).withColumn("need", need).withColumn("below", zero).withColumn("row_below", zero), "mixture-plan")
+    for draw, inside, level in [("draw", "below", level) for level in range(LEVELS)] + [("row_draw", "row_below", level) for level in range(LEVELS)]:
         shift = LEVEL_BITS * (LEVELS - 1 - level)
-        goal = plan.select(F.col("source").alias("goal_source"), F.col("below").alias("inside"), "need")
+        goal = plan.select(F.col("source").alias("goal_source"), "below", "row_below", "need")
         here = drawn.join(goal, F.col("source").eqNullSafe(F.col("goal_source")))
+        if draw == "row_draw":
+            here = here.where("draw = below")
         if level:
-            here = here.where(F.shiftright("draw", shift + LEVEL_BITS) == F.shiftright("inside", shift + LEVEL_BITS))
-        histogram = here.groupBy("source", F.shiftright("draw", shift).alias("bucket")).agg(F.sum("size").alias("words"), F.first("need").alias("need"))
+            here = here.where(F.shiftright(draw, shift + LEVEL_BITS) == F.shiftright(inside, shift + LEVEL_BITS))
+        histogram = here.groupBy("source", F.shiftright(draw, shift).alias("bucket")).agg(F.sum("size").alias("words"), F.first("need").alias("need"))
         upto = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
         ends = histogram.withColumn("upto", upto).where((F.col("upto") - F.col("words") <= F.col("need")) & (F.col("need") < F.col("upto")))
         rest = F.col("need") - (F.col("upto") - F.col("words"))
         bucket = F.col("bucket")
-        if level == LEVELS - 1:
+        if draw == "row_draw" and level == LEVELS - 1:
             bucket = bucket + F.when(2 * rest >= F.col("words"), 1).otherwise(0)
         ends = ends.select(F.col("source").alias("goal_source"), rest.alias("rest"), F.shiftleft(bucket, shift).alias("border"))
-        joined = plan.join(ends, F.col("source").eqNullSafe(F.col("goal_source")), "left")
-        plan = stored(joined.select("source", "source_size", "target", "copies", F.coalesce("rest", F.lit(0.0)).alias("need"), F.coalesce("border", "below").alias("below")), "mixture-plan")
-    return plan.select(F.col("source").alias("goal_source"), "source_size", "target", "copies", "below")
+        joined = plan.join(ends, F.col("source").eqNullSafe(F.col("goal_source")), "left").drop("goal_source")
+        plan = stored(joined.withColumn("need", F.coalesce("rest", F.lit(0.0))).withColumn(inside, F.coalesce("border", inside)).drop("rest", "border"), "mixture-plan")
+    return plan.select(F.col("source").alias("goal_source"), "source_size", "target", "copies", "below", "row_below")
 
 
-def _taken(draw: Column | str) -> Column:
-    return (F.col("copies") + F.when(F.col(draw) < F.col("below"), 1).otherwise(0)).cast("int")
+def _taken() -> Column:
+    once_more = (F.col("draw") < F.col("below")) | ((F.col("draw") == F.col("below")) & (F.col("row_draw") < F.col("row_below")))
+    return (F.col("copies") + F.when(once_more, 1).otherwise(0)).cast("int")
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2) -> DataFrame:
@@ -88,16 +103,15 @@ def mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 
     ``share`` is the budget as a multiple of all words.
     """
-    drawn = stored(docs.select("doc_id", "source", size_of("text").alias("size"), draw_of("doc_id", "text").alias("draw")), "sizes")
+    drawn = _drawn(docs, "doc_id")
     plan = thresholds(drawn, targets(drawn, weights, share, most))
     joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("goal_source")))
-    return joined.select("doc_id", "source", "size", "source_size", "target", _taken("draw").alias("times"))
+    return joined.select("doc_id", "source", "size", "source_size", "target", _taken().alias("times"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2) -> DataFrame:
     """The rows of ``docs``, each as often as the mixture takes it, with all their columns."""
-    drawn = stored(docs.select("source", size_of("text").alias("size"), draw_of("doc_id", "text").alias("draw")), "sizes")
+    drawn = _drawn(docs, F.struct("*").alias("doc"))
     plan = thresholds(drawn, targets(drawn, weights, share, most))
-    marked = docs.select(F.struct("*").alias("doc"), "source", draw_of("doc_id", "text").alias("draw"))
-    joined = marked.join(plan, F.col("source").eqNullSafe(F.col("goal_source")))
-    return joined.select("doc", F.explode(F.array_repeat(F.lit(True), _taken("draw"))).alias("copy")).select("doc.*")
+    joined = drawn.join(plan, F.col("source").eqNullSafe(F.col("goal_source")))
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(True), _taken())).alias("copy")).select("doc.*")

@@ -168,6 +168,18 @@ def test_mixture_meets_targets_and_limits(spark):
     assert mixture.mix(docs).count() == sum(r.times for r in mixed)
 
 
+def test_mixture_takes_part_of_equal_rows(spark):
+    rows = [(1, "w " * 10, "a")] * 600 + [(at, "w " * 10, "a" if at % 2 else "b") for at in range(2, 602)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", source string")
+    for share in (0.1, 0.3, 0.5, 0.7, 1.3):
+        mixed = mixture.mixture(docs, (3, 1), share).collect()
+        for source in "ab":
+            mine = [r for r in mixed if r.source == source]
+            assert abs(sum(r.size * r.times for r in mine) - mine[0].target) <= 10
+    taken = sorted((r.doc_id, r.times) for r in mixed for _ in range(r.times))
+    assert sorted(r.doc_id for r in mixture.mix(docs, (3, 1), share).collect()) == [doc_id for doc_id, _ in taken]
+
+
 def test_preferences_share_their_prompt(spark):
     """The chat turns are made up for the test."""
     chosen = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "chosen", 2, "user", "ok"), (2, "chosen", 0, None, None)]
