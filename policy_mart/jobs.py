@@ -327,17 +327,22 @@ product_line_conflicts = _staging_job(quality.product_line_conflicts)
 
 
 def staging_upsert_latest_delivery(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
-    """Merge the delivered figures into the staging table kept in ``staging_dir``; a new folder without it."""
-    return deliveries.merge_into_table(staging_dir or new_work_dir(spark, "staging"), _figures(spark, data_dir))
+    """Merge one delivery after another into the staging table kept in ``staging_dir``; a new folder without it."""
+    staging_dir = staging_dir or new_work_dir(spark, "staging")
+    for delivery in deliveries.in_order(_figures(spark, data_dir)):
+        merged = deliveries.merge_into_table(staging_dir, delivery)
+    return merged
 
 
 restatement_changes = _staging_job(deliveries.restatement_changes)
 
 
 def revenue_fact_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the delivered figures into the staging and fact tables kept in ``root``; a new folder without it."""
+    """Merge one delivery after another into the staging and fact tables kept in ``root``; a new folder without it."""
     root = root or new_work_dir(spark, "incremental")
-    return deliveries.merge_into_fact(f"{root}/fact", f"{root}/staging", _figures(spark, data_dir))
+    for delivery in deliveries.in_order(_figures(spark, data_dir)):
+        merged = deliveries.merge_into_fact(f"{root}/fact", f"{root}/staging", delivery)
+    return merged
 
 
 def staging_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF) -> DataFrame:

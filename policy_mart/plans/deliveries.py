@@ -24,6 +24,12 @@ def _delivery_order() -> F.Column:
     return F.struct(F.col(DELIVERED_AT), F.col(DELIVERY_ID))
 
 
+def in_order(staging: DataFrame) -> list[DataFrame]:
+    """The rows of each delivery, earliest first; one empty delivery if there are no rows."""
+    sent = staging.groupBy(DELIVERY_ID).agg(F.max(DELIVERED_AT).alias(DELIVERED_AT)).orderBy(DELIVERED_AT, DELIVERY_ID)
+    return [staging.where(F.col(DELIVERY_ID).eqNullSafe(F.lit(row[0]))) for row in sent.collect()] or [staging]
+
+
 def latest_delivery_rows(staging: DataFrame) -> DataFrame:
     """Every row of the latest delivery of its key (by delivered_at, then delivery_id), unchanged."""
     per_key = Window.partitionBy(*FACT_KEYS)

@@ -44,3 +44,14 @@ def test_fact_follows_deliveries_and_keeps_other_years(spark, odd, tmp_path):
     merged = deliveries.merge_into_fact(fact, kept, late)
     assert rows(merged) == rows(deliveries.revenue_fact_current(staging.unionByName(late)))
     assert [path.name for path in (tmp_path / "fact/rows/version=1").glob("STAT*")] == ["STAT_PROFILE_DATE_YEAR=2015"]
+
+
+def test_jobs_merge_every_delivery_in_turn(spark, odd, tmp_path):
+    staging = read_figures(spark, odd).where("delivery_id IN (1000014, 1000020, 1000024)")
+    staging.write.parquet(str(tmp_path / "agency_figures.parquet"))
+    merged = jobs.staging_upsert_latest_delivery(spark, str(tmp_path), str(tmp_path / "kept"))
+    assert rows(merged) == rows(deliveries.latest_delivery_rows(staging))
+    fact = jobs.revenue_fact_incremental(spark, str(tmp_path), str(tmp_path / "root"))
+    assert rows(fact) == rows(deliveries.revenue_fact_current(staging))
+    for table in ("kept", "root/staging", "root/fact"):
+        assert len(list((tmp_path / table / "rows").glob("version=*"))) == 3
