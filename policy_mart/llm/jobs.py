@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policy_mart.llm import decontaminate, mixture, quality, repeats, simhash, token_counts, token_files, topk, toxicity
+from policy_mart.llm import decontaminate, filter_audit, language, mixture, quality, repeats, simhash, token_counts, token_files, topk, toxicity
 from policy_mart.llm.labelled import remainder
 from policy_mart.session import new_work_dir
 
@@ -91,3 +91,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near-duplicates."""
     groups = simhash.near_duplicates(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one; the rest can measure it."""
+    docs, held_out = table(spark, folder, "documents"), remainder("doc_id", 3) == 1
+    filters = spark.sparkContext.broadcast(language.train_languages(docs.where(~held_out)))
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language.language(filters, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, for every order they can run in."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
