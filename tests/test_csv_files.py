@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +14,7 @@ from policy_mart import jobs
 from policy_mart.__main__ import main
 from policy_mart.schema import FIGURE_COLUMNS, YEAR
 from policy_mart.sinks.exports import write_extract
+from policy_mart.sources import csv_files
 from policy_mart.sources.tables import read_figures
 
 #: Made up for the test: odd vendor names, and amounts in two column orders.
@@ -74,3 +77,26 @@ def test_command_line(spark, folder, tmp_path, capsys):
     assert exported.columns == ["AGENCY_ID", "PROD_ABBR", "2015"]
     with pytest.raises(SystemExit):
         main(["cashflows", "7", "--dest", "fax", *root])
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    """Borders of splits fall everywhere: into quoted line breaks, doubled quotes and empty lines."""
+    names = ["plain", 'say "hi", twice', "two\nlines", 'open " and\n\n", shut', "\n" * 40, 'a,\n"",b"\n"', 'inch 5" pipe', ""]
+    rows = [(at, names[at % 8] * (1 + at % 3), str(at)) for at in range(240)]
+    text = io.StringIO()
+    writer = csv.writer(text, lineterminator="\r\n")
+    writer.writerow(["AGENCY_ID", "VENDOR", "PROD_ABBR"])
+    writer.writerows(rows)
+    (tmp_path / "one.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "other.csv").write_text('AGENCY_ID,VENDOR\n900,size 5" wide\n901,"x"\n')
+    expected = [(at, vendor or None, product) for at, vendor, product in rows] + [(900, 'size 5" wide', None), (901, "x", None)]
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        for size in (83, 700):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = csv_files.read_csv_files(spark, str(tmp_path / "*.csv"))
+            assert csv_files.read_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 10
+            assert sorted((r.AGENCY_ID, r.VENDOR, r.PROD_ABBR) for r in found.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
