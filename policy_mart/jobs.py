@@ -326,23 +326,28 @@ product_line_conflicts = _staging_job(quality.product_line_conflicts)
 # Deliveries --------------------------------------------------------------------------------
 
 
-def staging_upsert_latest_delivery(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
-    """Merge one delivery after another into the staging table kept in ``staging_dir``; a new folder without it."""
-    staging_dir = staging_dir or new_work_dir(spark, "staging")
-    for delivery in deliveries.in_order(_figures(spark, data_dir)):
-        merged = deliveries.merge_into_table(staging_dir, delivery)
-    return merged
+def staging_upsert_latest_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add each delivery to the staging table kept in ``root`` (a new folder without it) and read what is current."""
+    table = deliveries.staging_changes(spark, root or new_work_dir(spark, "staging"))
+    deliveries.apply_to_staging(table, _figures(spark, data_dir))
+    return deliveries.current_staging(table)
+
+
+def parallel_delivery_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load all deliveries into one staging table by several writers at once; the version each of them made."""
+    table = deliveries.staging_changes(spark, root or new_work_dir(spark, "staging"))
+    versions = deliveries.load_by_several_writers(table, _figures(spark, data_dir), new_work_dir(spark, "arrivals"))
+    return deliveries.delivery_versions(table, versions)
 
 
 restatement_changes = _staging_job(deliveries.restatement_changes)
 
 
 def revenue_fact_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge one delivery after another into the staging and fact tables kept in ``root``; a new folder without it."""
-    root = root or new_work_dir(spark, "incremental")
-    for delivery in deliveries.in_order(_figures(spark, data_dir)):
-        merged = deliveries.merge_into_fact(f"{root}/fact", f"{root}/staging", delivery)
-    return merged
+    """Add the sums of each delivery to the fact table kept in ``root`` (a new folder without it) and read what is current."""
+    table = deliveries.fact_changes(spark, root or new_work_dir(spark, "fact"))
+    deliveries.apply_to_fact(table, _figures(spark, data_dir))
+    return deliveries.current_fact(table)
 
 
 def staging_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXAMPLE_AS_OF) -> DataFrame:

@@ -5,37 +5,51 @@ natural key (agency, product, state, year; nulls equal, text exact) the current
 figures are all rows of the latest delivery that sent the key. That is one
 window over the key, which shuffles once and keeps only the key's own rows in
 a group.
+
+Staging and the revenue fact can also be kept as tables of changes
+(:mod:`policy_mart.sinks.changes`): a delivery adds its own rows, and the sums of the
+keys it sends, and reads nothing stored before. Which delivery counts for a key is
+settled when the tables are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from policy_mart.functions import money_sum
 from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.plans.warehouse import revenue_fact
-from policy_mart.schema import DELIVERED_AT, DELIVERY_ID, FACT_KEYS, LOSSES, MONEY, WRITTEN
-from policy_mart.sinks.versions import change_rows, current_rows
+from policy_mart.schema import DELIVERED_AT, DELIVERY_ID, FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, FIGURE_TYPES, LOSSES, MONEY, WRITTEN
+from policy_mart.sinks.changes import VERSION, ChangeTable
+from policy_mart.sinks.exports import write_table
+
+_DELIVERY = [T.StructField(DELIVERY_ID, T.LongType()), T.StructField(DELIVERED_AT, T.TimestampType())]
+STAGING_SCHEMA = T.StructType([*(T.StructField(name, kind) for name, kind in FIGURE_TYPES), *_DELIVERY])
+#: The sums of the keys that a delivery sends, and the delivery.
+FACT_CHANGES = T.StructType([*(T.StructField(k, dict(FIGURE_TYPES)[k]) for k in FACT_KEYS), *(T.StructField(m, MONEY) for m in FACT_MEASURES), *_DELIVERY])
 
 
-def _delivery_order() -> F.Column:
+def _delivery_order(*more: str) -> Column:
     """Deliveries compare by delivery time, then id."""
-    return F.struct(F.col(DELIVERED_AT), F.col(DELIVERY_ID))
+    return F.struct(DELIVERED_AT, DELIVERY_ID, *more)
 
 
-def in_order(staging: DataFrame) -> list[DataFrame]:
-    """The rows of each delivery, earliest first; one empty delivery if there are no rows."""
+def deliveries_in_order(staging: DataFrame) -> list[int]:
+    """The ids of the deliveries, earliest first."""
     sent = staging.groupBy(DELIVERY_ID).agg(F.max(DELIVERED_AT).alias(DELIVERED_AT)).orderBy(DELIVERED_AT, DELIVERY_ID)
-    return [staging.where(F.col(DELIVERY_ID).eqNullSafe(F.lit(row[0]))) for row in sent.collect()] or [staging]
+    return [row[0] for row in sent.collect()]
 
 
-def latest_delivery_rows(staging: DataFrame) -> DataFrame:
-    """Every row of the latest delivery of its key (by delivered_at, then delivery_id), unchanged."""
+def latest_delivery_rows(staging: DataFrame, *more: str) -> DataFrame:
+    """Every row of the latest delivery of its key (by delivered_at, delivery_id, then ``more`` columns), unchanged."""
     per_key = Window.partitionBy(*FACT_KEYS)
     return (
-        staging.withColumn("_latest", F.max(_delivery_order()).over(per_key))
-        .where(_delivery_order() == F.col("_latest"))
+        staging.withColumn("_latest", F.max(_delivery_order(*more)).over(per_key))
+        .where(_delivery_order(*more) == F.col("_latest"))
         .drop("_latest")
     )
 
@@ -74,43 +88,65 @@ def restatement_changes(staging: DataFrame) -> DataFrame:
     )
 
 
-def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Staging after applying ``delivery``: for every key it sends, the latest delivery's rows win.
+def staging_changes(spark: SparkSession, root: str) -> ChangeTable:
+    """The staging table kept in ``root``, to which each delivery adds its rows."""
+    return ChangeTable(spark, root, STAGING_SCHEMA)
 
-    Keys the delivery does not send are kept untouched. For the keys it sends,
-    rows of the same delivery already present are replaced rather than added, so
-    applying a delivery twice changes nothing, and a batch holding several
-    deliveries gives the same result as applying them one by one in
-    delivered_at order.
-    """
-    keys = (
-        delivery.select(*[F.col(k).alias(f"_k_{k}") for k in FACT_KEYS])
-        .distinct()
-        .withColumn("_touched", F.lit(True))
-    )
-    on_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in FACT_KEYS]
-    marked = current.join(keys, on_key, "left")
-    untouched = marked.where(F.col("_touched").isNull()).select(*current.columns)
-    touched = marked.where(F.col("_touched")).select(*current.columns)
-    ids = delivery.select(DELIVERY_ID).distinct()
-    earlier = touched.join(ids, DELIVERY_ID, "left_anti").select(*current.columns)
-    return untouched.unionByName(latest_delivery_rows(earlier.unionByName(delivery.select(*current.columns))))
+
+def fact_changes(spark: SparkSession, root: str) -> ChangeTable:
+    """The revenue fact kept in ``root``, to which each delivery adds the sums of the keys it sends."""
+    return ChangeTable(spark, root, FACT_CHANGES)
+
+
+def _counting(rows: DataFrame) -> DataFrame:
+    """The rows of each key's latest delivery; of one sent twice, those sent last."""
+    return latest_delivery_rows(rows, VERSION)
+
+
+def current_staging(table: ChangeTable, version: int | None = None) -> DataFrame:
+    """Staging after the deliveries up to ``version``: each key's rows from the latest one that sent it."""
+    return _counting(table.rows(version)).drop(VERSION)
 
 
-def replace_keys(fact: DataFrame, changed: DataFrame) -> DataFrame:
-    """``fact`` with the rows of ``changed`` in place of those with the same keys."""
-    return fact.join(changed.select(*FACT_KEYS), FACT_KEYS, "left_anti").select(*changed.columns).unionByName(changed)
+def current_fact(table: ChangeTable, version: int | None = None) -> DataFrame:
+    """The revenue fact after the deliveries up to ``version``."""
+    return _counting(table.rows(version)).select(*FACT_COLUMNS)
+
+
+def apply_to_staging(table: ChangeTable, staging: DataFrame) -> None:
+    """Adds the deliveries in ``staging`` that the table lacks, earliest first."""
+    table.append_each(staging, DELIVERY_ID, deliveries_in_order(staging))
+
+
+def apply_to_fact(table: ChangeTable, staging: DataFrame) -> None:
+    """Adds the sums of each delivery in ``staging`` that the table lacks, earliest first."""
+    sent = drop_null_keys(staging, FACT_KEYS).groupBy(*FACT_KEYS, DELIVERY_ID, DELIVERED_AT)
+    sums = sent.agg(*[money_sum(F.col(m).cast(MONEY)).alias(m) for m in FACT_MEASURES])
+    table.append_each(sums, DELIVERY_ID, deliveries_in_order(drop_null_keys(staging, FACT_KEYS)))
+
+
+def compact(table: ChangeTable) -> None:
+    """Merges what still counts of a staging or fact table, so that readers need no older change."""
+    table.merge(_counting)
+
+
+def load_by_several_writers(table: ChangeTable, staging: DataFrame, arrivals: str, writers: int = 4) -> DataFrame:
+    """Adds each delivery as one change, ``writers`` of them at a time; ``delivery_id`` and ``version`` of all.
+
+    The deliveries are first laid apart in the new folder ``arrivals``, so that each writer reads only its own.
+    """
+    ids = deliveries_in_order(staging)
+    apart = staging.withColumn("arrival", F.col(DELIVERY_ID)).hint("rebalance", "arrival")
+    write_table(apart, arrivals, partition_by=["arrival"])
 
+    def load(delivery: int) -> tuple[int, int]:
+        return delivery, table.append(str(delivery), table.spark.read.schema(staging.schema).parquet(f"{arrivals}/arrival={delivery}"))
 
-def merge_into_table(staging_dir: str, delivery: DataFrame) -> DataFrame:
-    """Apply ``delivery`` to the staging table kept in ``staging_dir`` and return the merged table."""
-    change_rows(staging_dir, delivery, merge_delivery)
-    return current_rows(delivery.sparkSession, staging_dir, delivery.schema)
+    with ThreadPoolExecutor(writers) as pool:
+        return table.spark.createDataFrame(list(pool.map(load, ids)), f"{DELIVERY_ID} bigint, {VERSION} bigint")
 
 
-def merge_into_fact(fact_dir: str, staging_dir: str, delivery: DataFrame) -> DataFrame:
-    """Apply ``delivery`` to staging, then sum anew the fact keys it sends; other keys keep their sums."""
-    sent = drop_null_keys(delivery, FACT_KEYS).select(*FACT_KEYS).distinct()
-    changed = revenue_fact(merge_into_table(staging_dir, delivery).join(sent, FACT_KEYS, "left_semi"))
-    change_rows(fact_dir, changed, replace_keys)
-    return current_rows(delivery.sparkSession, fact_dir, changed.schema)
+def delivery_versions(table: ChangeTable, versions: DataFrame) -> DataFrame:
+    """Per delivery: the version that added it, and its rows and written premium in the table."""
+    stored = table.rows().groupBy(DELIVERY_ID).agg(F.count("*").alias("n_rows"), money_sum(WRITTEN).alias("written"))
+    return versions.join(stored, DELIVERY_ID).select(DELIVERY_ID, VERSION, "n_rows", "written")

@@ -10,8 +10,8 @@
   arrive in the order of ``delivered_at``, at most an hour late.
 * Upserted staging applies each batch of deliveries by natural key.
 
-Both kept tables are stored by reporting year, and a batch rewrites only the
-years it touches.
+Both kept tables are tables of changes: a batch adds its own rows and a replayed
+batch adds nothing.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from policy_mart.operators.reshape import drop_null_keys
-from policy_mart.plans.deliveries import merge_delivery, replace_keys
+from policy_mart.plans.deliveries import staging_changes
 from policy_mart.schema import DELIVERED_AT, FACT_KEYS, FACT_MEASURES, FIGURE_TYPES, MONEY
-from policy_mart.sinks.versions import change_rows, current_rows
+from policy_mart.sinks.changes import VERSION, ChangeTable
 
 DEDUP_DELAY = "1 hour"
 FACT_SCHEMA = T.StructType(
@@ -45,17 +45,21 @@ def start_fact(figures: DataFrame, root: str, checkpoint: str, available_now: bo
         *[F.sum(F.col(m).cast(MONEY)).alias(m) for m in FACT_MEASURES]
     )
 
+    table = ChangeTable(figures.sparkSession, root, FACT_SCHEMA)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         stored = [F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in FACT_MEASURES]
-        change_rows(root, batch.select(*FACT_KEYS, *stored), replace_keys, batch_id)
+        table.append(f"batch {batch_id}", batch.select(*FACT_KEYS, *stored))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table as of the last completed batch."""
-    return current_rows(spark, root, FACT_SCHEMA)
+    """The fact table as of the last completed batch: the newest totals of each key."""
+    rows = ChangeTable(spark, root, FACT_SCHEMA).rows()
+    totals = rows.groupBy(*FACT_KEYS).agg(F.max_by(F.struct(*FACT_MEASURES), VERSION).alias("newest"))
+    return totals.select(*FACT_KEYS, "newest.*")
 
 
 # Deduplicated staging ---------------------------------------------------------------------
@@ -77,10 +81,11 @@ def start_dedup(figures: DataFrame, path: str, checkpoint: str, available_now: b
 
 
 def start_upsert(figures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply each micro-batch of deliveries to staging under ``root``, replacing the keys it sends."""
+    """Add each micro-batch of whole deliveries to staging under ``root``; read it with ``deliveries.current_staging``."""
+    table = staging_changes(figures.sparkSession, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change_rows(root, batch, merge_delivery, batch_id)
+        table.append(f"batch {batch_id}", batch)
 
     writer = figures.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from compare import rows
 from policy_mart.plans import deliveries, warehouse
-from policy_mart.sinks.versions import current_rows
 from policy_mart.sources import feed
 from policy_mart.sources.tables import read_feed_lines, read_figures, read_requests
 from policy_mart.streaming import feed_ingest, figures, requests
@@ -43,7 +42,7 @@ def test_distinct_staging(spark, odd, run):
 def test_upserted_staging(spark, odd, run):
     table = read_figures(spark, odd)
     out = run(table, "delivered_at", figures.start_upsert)
-    assert rows(current_rows(spark, out, table.schema)) == rows(deliveries.latest_delivery_rows(table))
+    assert rows(deliveries.current_staging(deliveries.staging_changes(spark, out))) == rows(deliveries.latest_delivery_rows(table))
 
 
 def test_feed(spark, odd, run):
