@@ -20,19 +20,29 @@ from pyspark.sql import functions as F
 from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
-from policy_mart.schema import AGENCY_ATTRIBUTES, DIM_INDEX, FIGURE_COLUMNS, PRODUCT_ATTRIBUTES, STAGING_COLUMNS
+from policy_mart.schema import (
+    AGENCY_ATTRIBUTES,
+    AGENCY_ID,
+    DIM_INDEX,
+    FACT_COLUMNS,
+    FIGURE_COLUMNS,
+    PROD_ABBR,
+    PRODUCT_ATTRIBUTES,
+    STAGING_COLUMNS,
+)
 from policy_mart.session import new_work_dir, shared_root
 from policy_mart.sinks import exports, jdbc
 from policy_mart.sources import csv_files, feed
 from policy_mart.sources.tables import (
     FIGURES,
     POSITION,
+    PlacedRows,
     read_feed_lines,
     read_figures,
+    read_placed,
     read_requests,
     read_table,
     table_path,
-    with_input_position,
 )
 
 EXAMPLE_AGENCY = 4242
@@ -40,13 +50,17 @@ EXAMPLE_YEAR = 2015
 EXAMPLE_AS_OF = dt.datetime(2012, 6, 30, 0, 0, 0)
 EXAMPLE_STATE = "OH"
 
+RECEIVABLE = "accounts-receivable"
+#: The extracts served from the stored warehouse, and the table each reads.
+EXTRACTS = {"agencies": warehouse.AGENCY_DIM, "products": warehouse.PRODUCT_DIM, RECEIVABLE: warehouse.REVENUE_FACT}
+
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_figures(spark, data_dir)
 
 
-def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_input_position(spark, table_path(data_dir, FIGURES))
+def _placed(spark: SparkSession, data_dir: str) -> PlacedRows:
+    return read_placed(spark, table_path(data_dir, FIGURES))
 
 
 def _warehouse_root(spark: SparkSession) -> str:
@@ -68,20 +82,20 @@ def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency dimension, written as table ``agency_dim`` and read back."""
     path = f"{new_work_dir(spark, 'agency_dim')}/agency_dim"
-    exports.write_table(warehouse.agency_dim(_positioned(spark, data_dir), POSITION), path)
+    exports.write_table(warehouse.agency_dim(_placed(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, written as table ``product_dim`` and read back."""
     path = f"{new_work_dir(spark, 'product_dim')}/product_dim"
-    exports.write_table(warehouse.product_dim(_positioned(spark, data_dir), POSITION), path)
+    exports.write_table(warehouse.product_dim(_placed(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Full load of the four tables as a new published run; row counts per table."""
-    paths = warehouse.build(spark, _positioned(spark, data_dir), root or _warehouse_root(spark), POSITION)
+    paths = warehouse.build(spark, _placed(spark, data_dir), root or _warehouse_root(spark))
     warehouse.register_views(spark, paths, STAGING_COLUMNS)
     return warehouse.table_counts(spark, paths)
 
@@ -128,9 +142,8 @@ def feed_warehouse_load(spark: SparkSession, data_dir: str, root: str | None = N
     staging = feed.number_loaded(feed.loaded_rows(parsed), POSITION)
     paths = warehouse.build(
         spark,
-        staging,
-        root or f"{shared_root(spark)}/feed_warehouse",
-        POSITION,
+        PlacedRows(staging),
+        root or f"{_warehouse_root(spark)}/feed",
         extra={warehouse.QUARANTINE: feed.quarantine(parsed)},
     )
     order = ["staging", "quarantine", "revenue_fact", "agency_dim", "product_dim"]
@@ -145,12 +158,12 @@ def load_csv(spark: SparkSession, path: str, root: str | None = None) -> dict[st
     """
     landed = f"{new_work_dir(spark, 'csv')}/records"
     exports.write_table(csv_files.read_csv_files(spark, path), landed)
-    records = with_input_position(spark, landed)
+    placed = read_placed(spark, landed)
+    records = placed.rows
     return warehouse.build(
         spark,
-        records.where(F.col(feed.REASON) == feed.LOADED).select(*FIGURE_COLUMNS, POSITION),
+        PlacedRows(records.where(F.col(feed.REASON) == feed.LOADED).select(*FIGURE_COLUMNS, POSITION), placed.offsets),
         root or _warehouse_root(spark),
-        POSITION,
         extra={warehouse.QUARANTINE: records.where(F.col(feed.REASON) != feed.LOADED).select(feed.FILE, feed.LINE, feed.REASON)},
     )
 
@@ -161,13 +174,48 @@ def stored_staging(spark: SparkSession, root: str | None = None) -> DataFrame:
     return warehouse.read_staging(spark, paths[warehouse.STAGING], FIGURE_COLUMNS)
 
 
+def stored_extract(spark: SparkSession, extract: str, root: str | None = None, agencyid=None, state=None, product=None) -> DataFrame:
+    """``agencies``, ``products`` or ``accounts-receivable`` from the warehouse published last.
+
+    The criteria apply to accounts receivable. Raises ``FileNotFoundError`` if no warehouse was published.
+    """
+    if extract not in EXTRACTS:
+        raise ValueError(f"unknown extract {extract!r}; expected one of {', '.join(EXTRACTS)}")
+    run = warehouse.published_run(spark, root or _warehouse_root(spark))
+    if run is None:
+        raise FileNotFoundError("no warehouse was loaded yet")
+    table = spark.read.parquet(warehouse.table_paths(run)[EXTRACTS[extract]])
+    return reports.accounts_receivable(table, agencyid, state, product) if extract == RECEIVABLE else table
+
+
+def export_extract(
+    spark: SparkSession, extract: str, fmt: str, out_dir: str, root: str | None = None, agencyid=None, state=None, product=None
+) -> str:
+    """Write an extract of the stored warehouse as JSON lines or CSV under ``out_dir``; its path."""
+    exports.check_format(fmt)
+    found = stored_extract(spark, extract, root, agencyid, state, product)
+    return exports.write_extract(found, f"{out_dir.rstrip('/')}/{exports.dated_name(extract)}.{fmt}", fmt)
+
+
+def warehouse_extracts(spark: SparkSession, data_dir: str, state: str = EXAMPLE_STATE) -> DataFrame:
+    """Load a warehouse, export its three extracts as CSV from the stored tables, and list what the files hold."""
+    root, out = new_work_dir(spark, "extracts-warehouse"), new_work_dir(spark, "extracts")
+    warehouse.build(spark, _placed(spark, data_dir), root)
+    found = None
+    for extract in EXTRACTS:
+        path = export_extract(spark, extract, "csv", out, root, state=state)
+        rows = exports.read_extract(spark, path, "csv", stored_extract(spark, extract, root).schema).withColumn("extract", F.lit(extract))
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found.select("extract", *AGENCY_ATTRIBUTES, *PRODUCT_ATTRIBUTES, *[column for column in FACT_COLUMNS if column not in (AGENCY_ID, PROD_ABBR)])
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace table AGENCY_DIM in a SQL database with the agency dimension and read it back.
 
     Without ``url`` an in-memory embedded database private to this process is used.
     """
     target = url or f"jdbc:derby:memory:policy_mart_{uuid.uuid4().hex[:8]};create=true"
-    dim = warehouse.agency_dim(_positioned(spark, data_dir), POSITION)
+    dim = warehouse.agency_dim(_placed(spark, data_dir))
     jdbc.write_jdbc(dim, target, "AGENCY_DIM")
     return jdbc.read_jdbc(spark, target, "AGENCY_DIM").select(DIM_INDEX, *AGENCY_ATTRIBUTES)
 
@@ -197,14 +245,14 @@ def _extract_roundtrip(spark: SparkSession, df: DataFrame, name: str, fmt: str)
 def list_agencies(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:
     """The agency dimension as a JSON or CSV extract, read back from the written file."""
     exports.check_format(fmt)
-    dim = warehouse.agency_dim(_positioned(spark, data_dir), POSITION)
+    dim = warehouse.agency_dim(_placed(spark, data_dir))
     return _extract_roundtrip(spark, dim, "agencies", fmt)
 
 
 def list_products(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:
     """The product dimension as a JSON or CSV extract, read back from the written file."""
     exports.check_format(fmt)
-    dim = warehouse.product_dim(_positioned(spark, data_dir), POSITION)
+    dim = warehouse.product_dim(_placed(spark, data_dir))
     return _extract_roundtrip(spark, dim, "products", fmt)
 
 

@@ -4,14 +4,14 @@ A load writes all four tables of a run into a folder of their own and only then
 publishes the run by adding one entry to the warehouse's manifest. Readers take
 the latest published run, so they always see a complete set of tables: a
 failed or stopped load leaves nothing published, and a rerun simply builds a
-fresh run. Nothing is deleted; old runs stay readable until their owner
-removes them.
+fresh run. Earlier runs stay readable until :func:`discard_old_runs` frees their space.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from policy_mart.functions import money_sum
+from policy_mart.operators.clustering import clustered
 from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.schema import (
     AGENCY_ATTRIBUTES,
@@ -27,10 +28,14 @@ from policy_mart.schema import (
     FACT_KEYS,
     FACT_MEASURES,
     MONEY,
+    PROD_ABBR,
     PRODUCT_ATTRIBUTES,
+    STATE_ABBR,
     YEAR,
 )
 from policy_mart.sinks.exports import write_table
+from policy_mart.sinks.shared_files import file_names, remove_folder
+from policy_mart.sources.tables import PlacedRows
 
 STAGING = "staging"
 REVENUE_FACT = "revenue_fact"
@@ -39,6 +44,8 @@ PRODUCT_DIM = "product_dim"
 QUARANTINE = "quarantine"
 TABLES = [STAGING, REVENUE_FACT, AGENCY_DIM, PRODUCT_DIM]
 MANIFEST = "_manifest"
+#: What extracts of the fact filter on.
+FACT_CRITERIA = [AGENCY_ID, STATE_ABBR, PROD_ABBR]
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -61,19 +68,14 @@ def revenue_fact(staging: DataFrame) -> DataFrame:
     )
 
 
-def distinct_first(df: DataFrame, columns: list[str], position: str, name: str = DIM_INDEX) -> DataFrame:
-    """Distinct tuples of ``columns`` (nulls equal) with the least ``position`` carrying each."""
-    return df.groupBy(*columns).agg(F.min(position).cast("bigint").alias(name)).select(name, *columns)
-
-
-def agency_dim(staging: DataFrame, position: str) -> DataFrame:
+def agency_dim(staging: PlacedRows) -> DataFrame:
     """Distinct agency attribute tuples, each with the input position of its first row."""
-    return distinct_first(staging, AGENCY_ATTRIBUTES, position)
+    return staging.distinct_first(AGENCY_ATTRIBUTES, DIM_INDEX)
 
 
-def product_dim(staging: DataFrame, position: str) -> DataFrame:
+def product_dim(staging: PlacedRows) -> DataFrame:
     """Distinct product code and line pairs, each with the input position of its first row."""
-    return distinct_first(staging, PRODUCT_ATTRIBUTES, position)
+    return staging.distinct_first(PRODUCT_ATTRIBUTES, DIM_INDEX)
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -118,37 +120,64 @@ def read_staging(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-def build(
-    spark: SparkSession,
-    staging: DataFrame,
-    root: str,
-    position: str,
-    extra: dict[str, DataFrame] | None = None,
-) -> dict[str, str]:
+#: The folders of the runs that this process wrote, and of those it is still writing.
+_written: set[str] = set()
+_being_written: set[str] = set()
+
+
+def build(spark: SparkSession, staging: PlacedRows, root: str, extra: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Write staging, fact and dimensions (and any ``extra`` tables) as a new run; publish it.
 
-    ``staging`` must carry ``position``, the row's input position, which becomes
-    the dimensions' ``index``; it is not stored in staging. Staging is
-    partitioned by reporting year and sorted by agency inside each file, so
-    year filters prune folders and agency filters skip row groups. Any failure
+    Staging is partitioned by reporting year and sorted by agency inside each file, so
+    year filters prune folders and agency filters skip row groups. The fact is clustered
+    by agency, state and product at once, as extracts filter on any of them. Any failure
     propagates before publication, leaving the previous run current.
     """
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     run_path = f"{root.rstrip('/')}/runs/{run_id}"
     paths = table_paths(run_path, TABLES + list(extra or {}))
-    columns = [c for c in staging.columns if c != position]
-    write_table(
-        staging.select(*columns).sortWithinPartitions(YEAR, AGENCY_ID), paths[STAGING], partition_by=[YEAR]
-    )
-    write_table(revenue_fact(read_staging(spark, paths[STAGING], columns)), paths[REVENUE_FACT])
-    write_table(agency_dim(staging, position), paths[AGENCY_DIM])
-    write_table(product_dim(staging, position), paths[PRODUCT_DIM])
-    for name, df in (extra or {}).items():
-        write_table(df, paths[name])
-    _publish(spark, root.rstrip("/"), run_id, run_path)
+    rows = staging.table()
+    _being_written.add(run_path)
+    _written.add(run_path)
+    try:
+        by_year = rows.hint("rebalance", YEAR).sortWithinPartitions(YEAR, AGENCY_ID)
+        write_table(by_year, paths[STAGING], partition_by=[YEAR])
+        stored = read_staging(spark, paths[STAGING], rows.columns)
+        write_table(clustered(revenue_fact(stored), FACT_CRITERIA, like=stored), paths[REVENUE_FACT])
+        write_table(agency_dim(staging), paths[AGENCY_DIM])
+        write_table(product_dim(staging), paths[PRODUCT_DIM])
+        for name, df in (extra or {}).items():
+            write_table(df, paths[name])
+        _publish(spark, root.rstrip("/"), run_id, run_path)
+    finally:
+        _being_written.discard(run_path)
     return paths
 
 
+def discard_old_runs(spark: SparkSession, root: str) -> list[str]:
+    """Remove the runs under ``root`` that this process wrote, finished or not, except the current one; their folders.
+
+    Runs still being written stay, and so does everything that this process did not write itself.
+    """
+    current = published_run(spark, root)
+    old = sorted(run for run in _written - _being_written if run.startswith(f"{root.rstrip('/')}/runs/") and run != current)
+    for run in old:
+        remove_folder(spark, run)
+        _written.discard(run)
+    return old
+
+
+def stored_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per table: how many copies lie under ``root``, whole or partial, and the rows of the current one."""
+    runs = f"{root.rstrip('/')}/runs"
+    copies = Counter(table for run in file_names(spark, runs) for table in file_names(spark, f"{runs}/{run}") if table in TABLES)
+    found = spark.createDataFrame(list(copies.items()), "table_name string, n_copies bigint")
+    current = published_run(spark, root)
+    if current is None:
+        return found.withColumn("n_rows", F.lit(None).cast("bigint"))
+    return found.join(table_counts(spark, table_paths(current)), "table_name", "left")
+
+
 def register_views(spark: SparkSession, paths: dict[str, str], staging_columns: list[str]) -> None:
     """Expose a run's tables as temporary views under their table names."""
     for name, path in paths.items():

@@ -55,7 +55,8 @@ def read_extract(spark, path: str, fmt: str, schema) -> DataFrame:
     check_format(fmt)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
-    return spark.read.schema(schema).options(multiLine="true", **CSV_OPTIONS).csv(path)
+    # Empty text is written in quotes and null as nothing. With a null mark that no text holds, they stay apart.
+    return spark.read.schema(schema).options(multiLine="true", nullValue="\ue000", **CSV_OPTIONS).csv(path)
 
 
 def dated_name(name: str, run_date: dt.date | None = None) -> str:

@@ -32,6 +32,12 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Removes a folder and all in it. Callers pass only folders that they wrote themselves."""
+    files, place = _opened(spark, folder)
+    files.delete(place, True)
+
+
 def _rename_once(spark: SparkSession, source, target) -> None:
     """Renames unless the target exists, in one step where the file system has one, as HDFS does."""
     options = spark._jvm.org.apache.hadoop.fs.Options.Rename

@@ -1,13 +1,9 @@
-"""Reading the stored tables, and numbering rows by their place in the input.
-
-``with_input_position`` gives every row of a Parquet table its 0-based position
-in the input: files in path order, rows in file order. It reads each file's row
-index from the scan metadata and adds the row counts of the files before it, so
-no task ever sees more than its own split and nothing is sorted.
-"""
+"""Reading the stored tables, and telling which row of the input came first."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +13,6 @@ REQUESTS = "report_requests"
 
 POSITION = "_input_position"
 
-#: Up to so many files, their row offsets (a path and a number each) are sent to every task.
-BROADCAST_FILES = 50_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -43,23 +36,38 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, REQUESTS)
 
 
-def with_input_position(spark: SparkSession, path: str, name: str = POSITION) -> DataFrame:
-    """Read a Parquet table with an extra bigint column: the row's 0-based input position."""
+@dataclass(frozen=True)
+class PlacedRows:
+    """A table's rows with a column ``_input_position`` that orders them as they were delivered.
+
+    Without ``offsets`` the column is the row's 0-based number. With them it is the row's file and its
+    number in that file, and ``offsets`` has the number of rows in the files before each.
+    """
+
+    rows: DataFrame
+    offsets: DataFrame | None = None
+
+    def table(self) -> DataFrame:
+        return self.rows.drop(POSITION)
+
+    def distinct_first(self, columns: list[str], name: str) -> DataFrame:
+        """Distinct tuples of ``columns`` (nulls equal), each with the 0-based input position of its first row.
+
+        Rows never leave their task: it reports the first row of each tuple in its files, and only these meet the offsets.
+        """
+        if self.offsets is None:
+            return self.rows.groupBy(*columns).agg(F.min(POSITION).cast("bigint").alias(name)).select(name, *columns)
+        in_file = self.rows.groupBy(*columns, F.col(POSITION)["file"].alias("_file")).agg(F.min(F.col(POSITION)["row"]).alias("_row"))
+        placed = in_file.join(self.offsets, "_file")
+        return placed.groupBy(*columns).agg(F.min(F.col("_offset") + F.col("_row")).alias(name)).select(name, *columns)
+
+
+def read_placed(spark: SparkSession, path: str) -> PlacedRows:
+    """A Parquet table with the place of every row: files in path order, rows in file order."""
     table = spark.read.parquet(path)
-    raw = table.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row_in_file"),
-    )
-    # One row per file: how many rows come before it. Bounded by the file count,
-    # so the single-partition running sum and the join back stay small.
-    per_file = raw.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_file.select("_file", (F.sum("_rows").over(before) - F.col("_rows")).alias("_offset"))
-    if len(table.inputFiles()) <= BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (
-        raw.join(offsets, "_file")
-        .withColumn(name, F.col("_offset") + F.col("_row_in_file"))
-        .drop("_file", "_row_in_file", "_offset")
-    )
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # One row per file. Counting reads no column, and the running sum has as many rows as there are files.
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return PlacedRows(table.withColumn(POSITION, place), offsets)

@@ -18,6 +18,7 @@ ROWS = [
     (3, 4, None, "N"),
     (4, 5, "x" * 300, None),
     (5, None, "line\nbreak", "Y"),
+    (6, 7, "", " "),
 ]
 
 
@@ -50,5 +51,5 @@ def test_jdbc_round_trip(spark):
     jdbc.write_jdbc(df, url, "AGENCY_DIM")
     jdbc.write_jdbc(df, url, "AGENCY_DIM")
     assert rows(jdbc.read_jdbc(spark, url, "AGENCY_DIM")) == rows(df)
-    split = jdbc.read_jdbc(spark, url, "AGENCY_DIM", split_column="index", lower=0, upper=6, partitions=3)
+    split = jdbc.read_jdbc(spark, url, "AGENCY_DIM", split_column="index", lower=0, upper=7, partitions=3)
     assert split.rdd.getNumPartitions() == 3 and rows(split) == rows(df)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from compare import rows
+from policy_mart.__main__ import main
+from policy_mart.operators.clustering import clustered
 from policy_mart.plans import warehouse
-from policy_mart.schema import STAGING_COLUMNS
-from policy_mart.sources.tables import POSITION, table_path, with_input_position
+from policy_mart.schema import AGENCY_ATTRIBUTES, STAGING_COLUMNS
+from policy_mart.sinks import exports
+from policy_mart.sources.tables import POSITION, PlacedRows, read_placed, table_path
 
 
 def _staging(spark, data_dir):
-    return with_input_position(spark, table_path(data_dir, "agency_figures"))
+    return read_placed(spark, table_path(data_dir, "agency_figures"))
 
 
 def test_failed_load_leaves_published_run(spark, odd, tmp_path):
     root = str(tmp_path / "wh")
-    first = warehouse.build(spark, _staging(spark, odd), root, POSITION)
+    first = warehouse.build(spark, _staging(spark, odd), root)
     assert warehouse.published_run(spark, root) + "/staging" == first["staging"]
     broken = {"boom": spark.range(1).select(F.raise_error(F.lit("write failed")).alias("x"))}
     with pytest.raises(Exception):
-        warehouse.build(spark, _staging(spark, odd), root, POSITION, extra=broken)
+        warehouse.build(spark, _staging(spark, odd), root, extra=broken)
     assert warehouse.published_run(spark, root) + "/staging" == first["staging"]
     paths = warehouse.open_warehouse(spark, root, STAGING_COLUMNS)
     assert paths == first
@@ -30,8 +34,8 @@ def test_failed_load_leaves_published_run(spark, odd, tmp_path):
 
 def test_rerun_gives_identical_tables(spark, odd, tmp_path):
     root = str(tmp_path / "wh")
-    a = warehouse.build(spark, _staging(spark, odd), root, POSITION)
-    b = warehouse.build(spark, _staging(spark, odd), root, POSITION)
+    a = warehouse.build(spark, _staging(spark, odd), root)
+    b = warehouse.build(spark, _staging(spark, odd), root)
     assert warehouse.published_run(spark, root) + "/staging" == b["staging"]
     for name in warehouse.TABLES:
         left = warehouse.read_staging(spark, a[name], STAGING_COLUMNS) if name == "staging" else spark.read.parquet(a[name])
@@ -40,7 +44,7 @@ def test_rerun_gives_identical_tables(spark, odd, tmp_path):
 
 
 def test_staging_keeps_every_column_and_row(spark, odd, tmp_path):
-    paths = warehouse.build(spark, _staging(spark, odd), str(tmp_path / "wh"), POSITION)
+    paths = warehouse.build(spark, _staging(spark, odd), str(tmp_path / "wh"))
     stored = warehouse.read_staging(spark, paths["staging"], STAGING_COLUMNS)
     source = spark.read.parquet(table_path(odd, "agency_figures"))
     assert stored.columns == source.columns
@@ -55,10 +59,71 @@ def test_fact_totals_equal_staging_totals_over_complete_keys(spark, odd):
         assert fact.agg(F.sum(m)).first()[0] == complete.agg(F.sum(F.col(m).cast("decimal(19,2)"))).first()[0]
 
 
-def test_input_position_matches_file_order(spark, odd):
-    import pyarrow.parquet as pq
-
-    path = table_path(odd, "agency_figures")
-    ids = pq.read_table(path, columns=["delivery_id", "AGENCY_ID"]).to_pylist()
-    got = {r[POSITION]: (r.delivery_id, r.AGENCY_ID) for r in with_input_position(spark, path).collect()}
-    assert [got[i] for i in range(len(ids))] == [(r["delivery_id"], r["AGENCY_ID"]) for r in ids]
+def test_dimensions_name_the_first_row_of_each_tuple(spark, odd, tmp_path):
+    """Over several files, in path order."""
+    path = str(tmp_path / "figures")
+    spark.read.parquet(table_path(odd, "agency_figures")).repartition(5).write.parquet(path)
+    first = {}
+    delivered = [row for file in sorted((tmp_path / "figures").glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+    for position, row in enumerate(delivered):
+        first.setdefault(tuple(row[name] for name in AGENCY_ATTRIBUTES), position)
+    found = warehouse.agency_dim(read_placed(spark, path)).collect()
+    assert {tuple(row)[1:]: row[0] for row in found} == first and len(found) == len(first)
+
+
+def test_no_full_row_is_shuffled_for_a_dimension(spark, sf001):
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        plan = warehouse.product_dim(read_placed(spark, table_path(sf001, "agency_figures")))._jdf.queryExecution().executedPlan().toString()
+        # Every exchange of the scan's rows comes after a partial aggregate.
+        steps = [line.strip(" +-:*()0123456789") for line in plan.splitlines()]
+        assert all("HashAggregate" in steps[at + 1] or "Sort" in steps[at + 1] or "Project" in steps[at + 1] for at, step in enumerate(steps) if step.startswith("Exchange hash"))
+        assert "AGENCY_ID" not in plan
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_any_criterion_skips_most_row_groups(spark, tmp_path):
+    """Made-up keys, each with many values that have nothing to do with the others."""
+    text = F.lpad((F.xxhash64("id", F.lit(1)) % 50).cast("string"), 4, "x")
+    rows = spark.range(60_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("AGENCY_ID"), text.alias("STATE_ABBR"), (F.col("id") % 97).cast("string").alias("PROD_ABBR"))
+    keys = ["AGENCY_ID", "STATE_ABBR", "PROD_ABBR"]
+    stored = clustered(rows, keys)
+    stored.write.option("parquet.block.size", 4096).option("parquet.page.size", 1024).option("maxRecordsPerFile", 500).parquet(str(tmp_path / "fact"))
+    groups = [pq.ParquetFile(file).metadata.row_group(at) for file in (tmp_path / "fact").glob("*.parquet") for at in range(pq.ParquetFile(file).metadata.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 60_000 and len(groups) > 100
+    some = rows.first()
+    for place, key in enumerate(keys):
+        spans = [group.column(place).statistics for group in groups]
+        assert sum(span.min <= some[key] <= span.max for span in spans) < len(groups) / 3
+
+
+def test_cleanup_keeps_only_the_current_warehouse(spark, odd, tmp_path):
+    root, staging = str(tmp_path / "wh"), _staging(spark, odd)
+    with pytest.raises(Exception):
+        warehouse.build(spark, PlacedRows(staging.table().withColumn(POSITION, F.raise_error(F.lit("stopped")))), root)
+    assert {row.table_name for row in warehouse.stored_copies(spark, root).collect()} == {"staging", "revenue_fact"}
+    warehouse.discard_old_runs(spark, root)
+    assert warehouse.stored_copies(spark, root).count() == 0
+    old, current = warehouse.build(spark, staging, root), warehouse.build(spark, staging, root)
+    (tmp_path / "wh/notes.txt").write_text("kept")
+    # A run that another process wrote.
+    (tmp_path / "wh/runs/other/staging").mkdir(parents=True)
+    assert warehouse.discard_old_runs(spark, root) == [old["staging"].removesuffix("/staging")]
+    assert warehouse.discard_old_runs(spark, root) == []
+    assert sorted(path.name for path in (tmp_path / "wh/runs").iterdir()) == sorted([current["staging"].split("/")[-2], "other"])
+    assert (tmp_path / "wh/notes.txt").exists()
+    assert {row.n_copies for row in warehouse.stored_copies(spark, root).where("table_name <> 'staging'").collect()} == {1}
+
+
+def test_extracts_show_the_stored_warehouse(spark, odd, tmp_path, capsys):
+    root = ["--warehouse", str(tmp_path / "wh")]
+    with pytest.raises(FileNotFoundError):
+        main(["agencies", *root])
+    paths = warehouse.build(spark, _staging(spark, odd), str(tmp_path / "wh"))
+    for fmt in ("csv", "json"):
+        main(["accounts-receivable", "--state", "OH", "--agencyid", "4242", "--format", fmt, "--out", str(tmp_path), *root])
+        fact = spark.read.parquet(paths["revenue_fact"])
+        written = exports.read_extract(spark, capsys.readouterr().out.strip(), fmt, fact.schema)
+        assert rows(written) == rows(fact.where("STATE_ABBR = 'OH' AND AGENCY_ID = 4242"))
+    with pytest.raises(SystemExit):
+        main(["products", "--format", "xml", *root])
