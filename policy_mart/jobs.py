@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policy_mart.operators.reshape import all_periods
 from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
@@ -29,6 +30,7 @@ from policy_mart.schema import (
     PROD_ABBR,
     PRODUCT_ATTRIBUTES,
     STAGING_COLUMNS,
+    YEAR,
 )
 from policy_mart.session import new_work_dir, shared_root
 from policy_mart.sinks import exports, jdbc
@@ -320,11 +322,26 @@ state_loss_ratio_outliers = _staging_job(analytics.state_loss_ratio_outliers)
 agency_cross_sell = _staging_job(sales.agency_cross_sell)
 approx_distinct_agencies_state_year = _staging_job(approximate.approx_distinct_agencies_state_year)
 approx_loss_ratio_quantiles = _staging_job(approximate.approx_loss_ratio_quantiles)
-agency_dim_history = _staging_job(history.agency_dim_history)
 agency_hierarchy_roots = _staging_job(hierarchy.hierarchy_roots)
 agency_loss_ratio_forecast = _staging_job(models.loss_ratio_forecast)
 agency_segments = _staging_job(models.agency_segments)
 
+
+def agency_dim_history(spark: SparkSession, data_dir: str, root: str | None = None, one_by_one: int = 2) -> DataFrame:
+    """Merge the years into the attribute history kept in ``root`` (a new folder without it).
+
+    The last ``one_by_one`` years are merged one after another, as they arrive; all before them at once.
+    """
+    work = new_work_dir(spark, "history")
+    yearly = spark.read.parquet(exports.write_table(history.yearly_attributes(_figures(spark, data_dir)), f"{work}/yearly"))
+    table = history.history_changes(spark, root or f"{work}/runs")
+    recent = all_periods(yearly, YEAR)[-one_by_one:]
+    history.merge_years(table, yearly.where(~F.col(YEAR).isin(recent)))
+    for year in recent:
+        history.merge_years(table, yearly.where(F.col(YEAR) == year))
+    return history.current_history(table)
+
+
 # Reserving ---------------------------------------------------------------------------------
 
 

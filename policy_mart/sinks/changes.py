@@ -80,23 +80,28 @@ class ChangeTable:
         added = self.spark.createDataFrame([(folder.rpartition("/")[2], number) for folder, number in folders.items()], "_folder string, _added bigint")
         return rows.join(F.broadcast(added), "_folder").select(*self.schema.names, F.coalesce("_kept", "_added").alias(VERSION))
 
-    def commit(self, name: str, folder: str) -> int:
-        """Adds the rows stored in ``folder`` as the next version; returns the version that ``name`` has."""
+    def commit(self, name: str, folder: str, after: int | None = None) -> int | None:
+        """Adds the rows stored in ``folder`` as the next version; returns the version that ``name`` has.
+
+        A change that was worked out from version ``after`` is only added to that one; None if there is a newer one.
+        """
         while True:
             log = self.log()
             if name in log.changes:
                 return log.changes[name]
+            if after is not None and log.version != after:
+                return None
             if create_once(self.spark, f"{self.root}/log/{_entry(log.version + 1)}", json.dumps({"name": name, "folder": folder})):
                 return log.version + 1
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Adds ``rows`` as one change, unless there is one of this name; returns its version."""
+    def append(self, name: str, rows: DataFrame, after: int | None = None) -> int | None:
+        """Adds ``rows`` as one change, unless there is one of this name; returns its version as :meth:`commit` does."""
         known = self.log().changes
         if name in known:
             return known[name]
         folder = f"changes/{uuid.uuid4().hex}"
         rows.select(*self.schema.names).hint("rebalance").write.parquet(f"{self.root}/{folder}")
-        return self.commit(name, folder)
+        return self.commit(name, folder, after)
 
     def append_each(self, rows: DataFrame, by: str, order: Iterable) -> None:
         """Adds the rows of each value of ``by`` as a change named after it, in the given order; one job writes them all."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows
 from policy_mart.plans import hierarchy, history
@@ -84,21 +86,35 @@ def test_history_on_made_up_rows(spark):
     assert got == brute_history(rows)
 
 
-def test_history_merge_year_by_year_equals_rebuild(spark, odd):
-    staging = read_figures(spark, odd).select("AGENCY_ID", "STAT_PROFILE_DATE_YEAR", "PRIMARY_AGENCY_ID", "VENDOR_IND", "VENDOR")
-    years = sorted(r[0] for r in staging.select("STAT_PROFILE_DATE_YEAR").distinct().dropna().collect())
-    merged = history.agency_dim_history(staging.where(f"STAT_PROFILE_DATE_YEAR <= {years[len(years) // 2]}"))
-    for y in years[len(years) // 2 + 1:]:
-        merged = history.merge_history(merged, staging.where(f"STAT_PROFILE_DATE_YEAR = {y}")).checkpoint()
-    again = history.merge_history(merged, staging.where(f"STAT_PROFILE_DATE_YEAR = {years[-1]}"))
-    rebuilt = history.agency_dim_history(staging)
-    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rebuilt.collect()), key=str)
-
-
-def test_late_year_takes_its_place_in_the_history(spark, odd):
-    staging = read_figures(spark, odd)
-    years = [r[0] for r in staging.select("STAT_PROFILE_DATE_YEAR").distinct().where("STAT_PROFILE_DATE_YEAR IS NOT NULL").orderBy("STAT_PROFILE_DATE_YEAR").collect()]
-    late = years[len(years) // 2]
-    merged = history.merge_history(history.agency_dim_history(staging.where(f"STAT_PROFILE_DATE_YEAR != {late}")), staging.where(f"STAT_PROFILE_DATE_YEAR = {late}"))
-    assert rows(merged) == rows(history.agency_dim_history(staging))
+def test_history_merged_year_by_year_equals_rebuild(spark, odd, tmp_path):
+    """Late years take their place, restated ones replace what was known, and merging again writes nothing."""
+    staging = read_figures(spark, odd).where("STAT_PROFILE_DATE_YEAR >= 2011")
+    yearly = history.yearly_attributes(staging).persist()
+    years = sorted(r[0] for r in yearly.select("STAT_PROFILE_DATE_YEAR").distinct().collect())
+    table = history.history_changes(spark, str(tmp_path))
+    wrong = yearly.where(f"STAT_PROFILE_DATE_YEAR = {years[1]}").withColumn("VENDOR", F.lit("restated later"))
+    history.merge_years(table, wrong)
+    for year in [years[0], *years[2:], years[1]]:
+        history.merge_years(table, yearly.where(f"STAT_PROFILE_DATE_YEAR = {year}"))
+    version = table.log().version
+    history.merge_years(table, yearly)
+    assert table.log().version == version == len(years) + 1
+    assert rows(history.current_history(table)) == rows(history.agency_dim_history(staging))
+
+
+def test_a_merge_writes_only_the_runs_it_changes(spark, tmp_path):
+    yearly = spark.createDataFrame([(agency, year, 1, "N", None) for agency in (1, 2) for year in (2010, 2011)], "AGENCY_ID bigint, STAT_PROFILE_DATE_YEAR int, PRIMARY_AGENCY_ID bigint, VENDOR_IND string, VENDOR string")
+    table = history.history_changes(spark, str(tmp_path))
+    history.merge_years(table, yearly)
+    more = spark.createDataFrame([(1, 2012, 1, "N", None), (2, 2012, 1, "Y", "V"), (2, 2010, 9, "N", None)], yearly.schema)
+    history.merge_years(table, more)
+    assert {tuple(r)[:3] for r in table.rows().where("version = 2").collect()} == {(1, 2010, 2012), (2, 2010, 2010), (2, 2011, 2011), (2, 2012, 2012)}
+
+
+def test_merges_at_the_same_time_are_both_kept(spark, odd, tmp_path):
+    staging = read_figures(spark, odd).where("STAT_PROFILE_DATE_YEAR IN (2014, 2015, 2016)")
+    yearly = history.yearly_attributes(staging).persist()
+    table = history.history_changes(spark, str(tmp_path))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda year: history.merge_years(table, yearly.where(f"STAT_PROFILE_DATE_YEAR = {year}")), (2014, 2015, 2016)))
+    assert rows(history.current_history(table)) == rows(history.agency_dim_history(staging))
