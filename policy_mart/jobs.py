@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policy_mart.operators.reshape import all_periods
-from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales
+from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales, summaries
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
 from policy_mart.schema import (
@@ -342,6 +342,13 @@ def agency_dim_history(spark: SparkSession, data_dir: str, root: str | None = No
     return history.current_history(table)
 
 
+def agency_activity_any_span(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Summarize the deliveries that ``root`` lacks (a new folder without it), then answer every span of years from the summaries."""
+    table = summaries.activity_summaries(spark, root or new_work_dir(spark, "summaries"))
+    summaries.summarize_deliveries(table, _figures(spark, data_dir))
+    return summaries.activity_any_span(table)
+
+
 # Reserving ---------------------------------------------------------------------------------
 
 
