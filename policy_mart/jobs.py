@@ -214,12 +214,15 @@ def warehouse_extracts(spark: SparkSession, data_dir: str, state: str = EXAMPLE_
 def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace table AGENCY_DIM in a SQL database with the agency dimension and read it back.
 
-    Without ``url`` an in-memory embedded database private to this process is used.
+    Without ``url`` an in-memory embedded database private to this process is used, which
+    only a session in local mode can do.
     """
+    if not url and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name a database by its url; only in local mode do all tasks share this process's own")
     target = url or f"jdbc:derby:memory:policy_mart_{uuid.uuid4().hex[:8]};create=true"
     dim = warehouse.agency_dim(_placed(spark, data_dir))
     jdbc.write_jdbc(dim, target, "AGENCY_DIM")
-    return jdbc.read_jdbc(spark, target, "AGENCY_DIM").select(DIM_INDEX, *AGENCY_ATTRIBUTES)
+    return jdbc.read_jdbc(spark, target, "AGENCY_DIM", DIM_INDEX).select(DIM_INDEX, *AGENCY_ATTRIBUTES)
 
 
 # Reports and extracts ----------------------------------------------------------------------

@@ -1,11 +1,10 @@
 """Dense 0-based numbering of rows in a sort order, without a global sort into one task.
 
 Rows are cut into blocks of at most ``block_size`` consecutive ``minor`` values
-within each ``major`` value. A small aggregate counts the rows per block, a
-running sum over the (few) block counts gives each block its first number, and
-rows are numbered inside their own block only. No task ever holds more than one
-block, however large a single ``major`` group is, and the result does not depend
-on how the input was split.
+within each ``major`` value. Running sums in two levels give each block its first
+number: over the ``major`` values, and over the blocks within each of them. Rows are
+numbered inside their own block only. No task ever holds more than one block, nor the
+counts of all of them, and the result does not depend on how the input was split.
 """
 
 from __future__ import annotations
@@ -30,9 +29,11 @@ def number_in_order(
     """
     keyed = df.withColumn("_block", F.floor(F.col(minor) / F.lit(block_size)))
     counts = keyed.groupBy(major, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(major, "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        major, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    earlier = Window.orderBy(major).rowsBetween(Window.unboundedPreceding, -1)
+    majors = counts.groupBy(major).agg(F.sum("_n").alias("_all")).select(major, F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_first"))
+    before = Window.partitionBy(major).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.join(majors, major).select(
+        major, "_block", (F.col("_first") + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset")
     )
     inside = Window.partitionBy(major, "_block").orderBy(minor)
     return (

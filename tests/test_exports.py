@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows
 from policy_mart.sinks import exports, jdbc
@@ -51,5 +52,11 @@ def test_jdbc_round_trip(spark):
     jdbc.write_jdbc(df, url, "AGENCY_DIM")
     jdbc.write_jdbc(df, url, "AGENCY_DIM")
     assert rows(jdbc.read_jdbc(spark, url, "AGENCY_DIM")) == rows(df)
-    split = jdbc.read_jdbc(spark, url, "AGENCY_DIM", split_column="index", lower=0, upper=7, partitions=3)
+    split = jdbc.read_jdbc(spark, url, "AGENCY_DIM", split_column="index", rows_per_task=3)
     assert split.rdd.getNumPartitions() == 3 and rows(split) == rows(df)
+    broken = df.withColumn("VENDOR", F.when(F.col("index") == 5, F.raise_error(F.lit("stopped"))).otherwise(F.col("VENDOR")))
+    with pytest.raises(Exception, match="stopped"):
+        jdbc.write_jdbc(broken, url, "AGENCY_DIM")
+    assert rows(jdbc.read_jdbc(spark, url, "AGENCY_DIM")) == rows(df)
+    jdbc.write_jdbc(df.where("index < 2"), url, "AGENCY_DIM")
+    assert rows(jdbc.read_jdbc(spark, url, "AGENCY_DIM", "index")) == rows(df.where("index < 2"))
