@@ -1,7 +1,7 @@
 """Every corpus operator applied to whole tables, as functions of a session and a folder.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``source``), ``labels.parquet``,
-``benchmark.parquet`` and ``embeddings.parquet``. Tokenizers are read from the folder that the
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``source``, ``lang``), ``labels.parquet``,
+``benchmark.parquet``, ``embeddings.parquet`` and ``preference_pairs.parquet``. Tokenizers are read from the folder that the
 environment variable ``TOKENIZER_DIR`` names, unless one is given.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policy_mart.llm import decontaminate, filter_audit, language, mixture, quality, repeats, simhash, token_counts, token_files, topk, toxicity
+from policy_mart.llm import decontaminate, filter_audit, language, mixture, preferences, quality, repeats, simhash, token_counts, token_files, topk, toxicity
 from policy_mart.llm.labelled import remainder
 from policy_mart.session import new_work_dir
 
@@ -104,3 +104,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from each source, for every order they can run in."""
     return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def preference_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt, chosen and rejected completion of every preference pair."""
+    return preferences.format_preferences(table(spark, folder, "preference_pairs"))

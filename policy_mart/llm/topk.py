@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, from sorted lists that are only read in sequence.
 
 Vectors are dealt into shards. A shard has one list per component, sorted by value. For a query, each
-list is read from the end that adds most to the score. After some depth, no vector that hasn't been
-met can score more than the sum of what the lists offer next: the reading stops as soon as that is
-less than a score that ``k`` vectors are known to reach. The vectors met have an upper bound, their
-known parts plus the next offer of every list they are missing from; those whose bound still
-qualifies get their full score. The best of every shard are merged per query.
+list is read from the end that adds most to the score. What was read gives every vector two bounds:
+its known parts, plus the next offer of each list it has not come up in yet, or plus the last of that
+list. A vector whose upper bound is less than ``k`` lower bounds can't be among the best. The reading
+stops when nearly all are ruled out this way, and only the few left get their full score. The best
+of every shard are merged per query.
 
 Scores are whole numbers, exact up to 2 ** 53. Vectors that are null or hold a null or non-finite
 component take no part; a missing component at the end of a shorter vector counts as zero.
@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_VECTORS, BLOCK_QUERIES = 8192, 512
-#: Depths at which the lists' offers are compared with what is known, as a share of the shard.
-DEPTHS = np.linspace(0, 1, 65)[1:]
-_SEEDS = 8
+#: The lists are read on until at most this share of a shard's vectors can still be among the best.
+RESOLVED = 0.05
 
 
 def usable(vector: Column | str) -> Column:
@@ -49,58 +48,57 @@ def _packed(key: str, scale: float, with_lists: bool) -> Callable[[pa.Table], pa
         columns = {key: table.column(key)[:1], "ids": [table.column("vec_id").to_numpy()], "width": pa.array([matrix.shape[1]], pa.int32()), "parts": [matrix.ravel()]}
         if with_lists:
             columns["lists"] = pa.array([np.argsort(-matrix, axis=0, kind="stable").T.astype(np.int32).ravel()], pa.list_(pa.int32()))
+        else:
+            columns["asked"] = [table.column("asked").to_numpy()]
         return pa.table(columns)
 
     return run
 
 
-def _best(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ordered: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of a shard that may be among the query's ``k`` best, with their scores."""
-    count, used = len(vectors), np.flatnonzero(query)
-    weights = query[used]
-    falling = weights > 0
-    depths = np.unique(np.maximum(1, (DEPTHS * count).astype(np.int64)))
-    offers = np.where(falling, ordered[np.ix_(used, depths - 1)].T, ordered[np.ix_(used, count - depths)].T) * weights
-    seeds = np.unique(np.where(falling[:, None], lists[:, :_SEEDS][used], lists[:, -_SEEDS:][used]))
-    known = vectors[seeds[allowed[seeds]]] @ query
-    if len(known) >= k:
-        least = np.partition(known, len(known) - k)[len(known) - k]
-        enough = np.flatnonzero(offers.sum(1) < least)
-    else:
-        least, enough = -np.inf, []
-    if not len(enough):
-        met = np.flatnonzero(allowed)
-    else:
-        depth, offer = depths[enough[0]], offers[enough[0]]
-        bound = np.full(count, offer.sum())
-        for component, weight, next_offer, first in zip(used, weights, offer, np.where(falling, 0, count - depth)):
-            # A vector stands in a list once, so its bound can be changed in place.
-            bound[lists[component, first : first + depth]] += ordered[component, first : first + depth] * weight - next_offer
-        met = np.flatnonzero((bound >= least) & allowed)
-    scores = vectors[met] @ query if 4 * len(met) < count else (vectors @ query)[met]
-    if len(scores) > k:
-        chosen = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-        met, scores = met[chosen], scores[chosen]
-    return met, scores
+def still_qualifying(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors (rows) may be among the ``k`` best of each query (columns), judged from the lists alone; ``own`` ones never are.
+
+    Each step reads half of what is left of every list, for all queries that need it.
+    """
+    count = len(vectors)
+    ordered = np.take_along_axis(vectors, lists, axis=0)
+    places = np.empty_like(lists)
+    np.put_along_axis(places, lists, np.arange(count)[:, None], axis=0)
+    left, waiting, unread = ~own, np.arange(len(queries)), count
+    while len(waiting) and count > k:
+        unread //= 2
+        depth = count - unread
+        # Positive weights read a list from its greatest value, negative ones from its least.
+        weights = np.maximum(queries[waiting], 0), np.minimum(queries[waiting], 0)
+        read = places < depth, places >= count - depth
+        offers, last = (ordered[depth - 1], ordered[count - depth]), (ordered[-1], ordered[0])
+        known = sum((vectors * seen) @ weight.T for seen, weight in zip(read, weights))
+        unseen = [(~seen).astype(np.float64) for seen in read]
+        upper = known + sum(missing @ (weight * offer).T for missing, weight, offer in zip(unseen, weights, offers))
+        lower = known + sum(missing @ (weight * worst).T for missing, weight, worst in zip(unseen, weights, last))
+        lower[own[:, waiting]] = -np.inf
+        left[:, waiting] &= upper >= np.partition(lower, count - k, axis=0)[count - k]
+        waiting = waiting[left[:, waiting].mean(axis=0) > RESOLVED] if unread else waiting[:0]
+    return left
 
 
 def _search(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                ids, parts, lists, query_ids, queries = (batch.column(name)[row].values.to_numpy() for name in ("ids", "parts", "lists", "query_ids", "queries"))
+                ids, parts, lists, query_ids, asked, queries = (batch.column(name)[row].values.to_numpy() for name in ("ids", "parts", "lists", "query_ids", "asked", "queries"))
                 width, query_width = batch.column("width")[row].as_py(), batch.column("query_width")[row].as_py()
                 vectors, queries = parts.reshape(len(ids), width), queries.reshape(len(query_ids), query_width)
                 shared = min(width, query_width)
                 vectors, queries = np.ascontiguousarray(vectors[:, :shared]), queries[:, :shared]
-                lists = lists.reshape(width, len(ids))[:shared].astype(np.intp)
-                ordered = np.take_along_axis(vectors.T, lists, axis=1)
+                left = still_qualifying(vectors, lists.reshape(width, len(ids))[:shared].astype(np.intp).T, queries, ids[:, None] == query_ids, k)
                 found = []
-                for query_id, query in zip(query_ids, queries):
-                    met, scores = _best(query, vectors, lists, ordered, ids != query_id, k)
-                    best = np.lexsort((ids[met], -scores))[:k]
-                    found.append((np.full(len(best), query_id), ids[met][best], scores[best].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "vec_id", "score"])
+                for at, query in enumerate(queries):
+                    few = np.flatnonzero(left[:, at])
+                    scores = vectors[few] @ query
+                    best = np.lexsort((ids[few], -scores))[:k]
+                    found.append((np.full(len(best), asked[at]), np.full(len(best), query_ids[at]), ids[few][best], scores[best].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["asked", "query_id", "vec_id", "score"])
 
     return run
 
@@ -109,15 +107,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float =
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: each query's ``k`` best vectors but itself.
 
     Both tables have ``vec_id`` (an integer, not null) and ``embedding``. Components are multiplied
-    by ``scale`` and rounded down. Ties go to the smaller id.
+    by ``scale`` and rounded down. Ties go to the smaller id. Rows of ``vectors`` that share an id each count, unless
+    it is the query's own. A query row that is repeated is answered once; different ones of one id each have their own ranks.
     """
     ready = [table.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector")) for table in (vectors, queries)]
+    ready[1] = ready[1].withColumn("asked", F.xxhash64("vec_id", "vector")).dropDuplicates(["asked"])
     shards, blocks = (max(1, -(-table.count() // most)) for table, most in zip(ready, (SHARD_VECTORS, BLOCK_QUERIES)))
     sharded = ready[0].withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).groupBy("shard")
     sharded = sharded.applyInArrow(_packed("shard", scale, True), "shard int, ids array<bigint>, width int, parts array<double>, lists array<int>")
-    blocked = ready[1].withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).groupBy("block")
-    blocked = blocked.applyInArrow(_packed("block", scale, False), "block int, ids array<bigint>, width int, parts array<double>")
-    everywhere = blocked.select(F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("parts").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    found = sharded.join(everywhere, "shard").drop("shard").mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    blocked = ready[1].withColumn("block", F.pmod("asked", F.lit(blocks)).cast("int")).groupBy("block")
+    blocked = blocked.applyInArrow(_packed("block", scale, False), "block int, ids array<bigint>, width int, parts array<double>, asked array<bigint>")
+    everywhere = blocked.select(F.col("ids").alias("query_ids"), "asked", F.col("width").alias("query_width"), F.col("parts").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    found = sharded.join(everywhere, "shard").drop("shard").mapInArrow(_search(k), "asked bigint, query_id bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

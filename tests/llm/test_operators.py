@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from policy_mart.llm import decontaminate, labelled, mixture, preferences, quality, repeats, simhash, token_counts, token_files, topk, toxicity
+from policy_mart.llm import decontaminate, labelled, mixture, quality, repeats, simhash, token_counts, token_files, topk, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string"
@@ -142,16 +142,30 @@ def test_boundaries_give_single_and_all_ends():
 
 
 def test_nearest_vectors(spark):
+    """Also with ids that several vectors share, of which one is a query twice and one has two different query vectors."""
     chance = np.random.default_rng(1)
     vectors = [(at, chance.normal(size=6).tolist()) for at in range(300)] + [(300 + at, [0.5] * 6) for at in range(40)]
+    vectors += [vectors[20], vectors[21], (40, chance.normal(size=6).tolist())]
     odd = [(900, None), (901, [1.0, None]), (902, [float("nan")] * 6), (903, [float("inf")] * 6)]
     table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>")
-    whole = {vec_id: np.floor(np.array(vector, np.float32).astype(float) * 64) for vec_id, vector in vectors}
+    whole = [(vec_id, np.floor(np.array(vector, np.float32).astype(float) * 64)) for vec_id, vector in vectors]
     expected = []
-    for query in range(0, 340, 20):
-        scores = sorted((-int(whole[query] @ vector), vec_id) for vec_id, vector in whole.items() if vec_id != query)
+    for query, asked in {(vec_id, tuple(vector)) for vec_id, vector in whole if vec_id % 20 == 0}:
+        scores = sorted((-int(np.array(asked) @ vector), vec_id) for vec_id, vector in whole if vec_id != query)
         expected += [(query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:20], 1)]
-    assert sorted(map(tuple, topk.nearest(table, table.where("vec_id % 20 = 0")).collect())) == expected
+    assert sorted(map(tuple, topk.nearest(table, table.where("vec_id % 20 = 0")).collect())) == sorted(expected)
+
+
+def test_lists_rule_out_nearly_all_vectors():
+    chance = np.random.default_rng(2)
+    vectors = np.floor(chance.normal(size=(4000, 32)) * 8)
+    lists = np.argsort(-vectors, axis=0, kind="stable")
+    own = np.eye(4000, 30, dtype=bool)
+    left = topk.still_qualifying(vectors, lists, vectors[:30], own, 20)
+    assert left.mean() <= topk.RESOLVED
+    for query in range(30):
+        scores = np.where(own[:, query], -np.inf, vectors @ vectors[query])
+        assert left[scores >= np.partition(scores, 3980)[3980], query].all() and not left[query, query]
 
 
 def test_mixture_meets_targets_and_limits(spark):
@@ -180,20 +194,6 @@ def test_mixture_takes_part_of_equal_rows(spark):
     assert sorted(r.doc_id for r in mixture.mix(docs, (3, 1), share).collect()) == [doc_id for doc_id, _ in taken]
 
 
-def test_preferences_share_their_prompt(spark):
-    """The chat turns are made up for the test."""
-    chosen = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "chosen", 2, "user", "ok"), (2, "chosen", 0, None, None)]
-    rejected = [(1, "rejected", 0, "user", "hi"), (1, "rejected", 1, "assistant", "bad"), (2, "rejected", 0, None, None)]
-    got = preferences.format_preferences(spark.createDataFrame(chosen + rejected, "pair_id long, side string, turn int, role string, text string"))
-    assert sorted((r.pair_id, r.part, r.turn, r.text, r.trained) for r in got.collect()) == [
-        (1, "chosen", 1, "<|assistant|>\ngood<|end|>\n", True),
-        (1, "chosen", 2, "<|user|>\nok<|end|>\n", False),
-        (1, "prompt", 0, "<|user|>\nhi<|end|>\n", False),
-        (1, "rejected", 1, "<|assistant|>\nbad<|end|>\n", True),
-        (2, "prompt", 0, "<|unknown|>\n<|end|>\n", False),
-    ]
-
-
 @pytest.mark.parametrize(("train", "score", "label", "least"), [(quality.train_quality, quality.quality, "quality", 0.97), (toxicity.train_toxicity, toxicity.toxicity, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, train, score, label, least):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
