@@ -15,11 +15,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """``text`` and ``label`` of at most ``per_class`` documents labelled 1 and as many labelled 0, and the share of 1 among all labels.
 
     The choice depends on ids only, so reruns agree. Null labels are left out; an id labelled twice
-    counts with its larger label. Without any label the share is one half.
+    counts with its larger label. Rows that share an id count as one document, with one of their texts.
+    Without any label the share is one half.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     share = known.agg(F.avg("label")).first()[0]
     ordered = known.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = ordered.where("label = 1").limit(per_class).unionByName(ordered.where("label = 0").limit(per_class))
     # At most 2 * per_class rows, so every task can hold them.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"), 0.5 if share is None else share
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    once = found.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("doc_id", "text", "label")
+    return once, 0.5 if share is None else share

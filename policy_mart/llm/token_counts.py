@@ -33,8 +33,7 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` per row of ``docs``.
 
     ``tokenizer`` is a tokenizer's JSON file, read where this is called. ``cache`` is a folder that
-    all executors reach; without it this run has a cache of its own. Runs that append to one cache
-    must not overlap.
+    all executors reach; without it this run has a cache of its own. Runs may share one at the same time.
     """
     spark = docs.sparkSession
     definition = read_tokenizer(tokenizer)
@@ -48,4 +47,6 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     texts = keyed.join(missing, ["content", "id_hash"], "left_semi").select("content", "text")
     counted = texts.select("content", count_tokens(spark.sparkContext.broadcast(definition), "text").alias("n_tokens"))
     counted.groupBy("content").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(folder)
-    return keyed.select("doc_id", "n_bytes", "content").join(spark.read.schema(CACHE).parquet(folder), "content").select("doc_id", "n_bytes", "n_tokens")
+    # Runs at the same time may both have counted a text.
+    stored = spark.read.schema(CACHE).parquet(folder).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    return keyed.select("doc_id", "n_bytes", "content").join(stored, "content").select("doc_id", "n_bytes", "n_tokens")

@@ -6,8 +6,10 @@ cost stays proportional to the number of terms. A text's terms are its distinct
 digits, A-Z read as a-z, wherever they stand in it, and the stems of longer words, because many
 languages inflect and compound.
 
-The model learns from a bounded sample of labelled documents. Only terms that are clearly more or
-less frequent in toxic ones (by a chi-squared test) get a weight and a vector. Null and empty texts have no terms; their score is the bias alone.
+The model learns from a bounded sample of labelled documents. A term gets a weight and a vector if it is
+clearly more or less frequent in toxic ones (by a chi-squared test), or if it is so together with
+another term, however harmless each is alone. Null and empty texts have no terms; their score is the
+bias alone.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from policy_mart.llm.words import ALPHANUMERIC, Words, find_words, hash_words, l
 TERM_BITS = 40
 #: Bytes of a word that count as a stem.
 STEMS = (5, 6, 7)
+#: So many of the most frequent terms are also tested in pairs, which need so many times the evidence.
+PAIRED_TERMS = 2000
+PAIR_EVIDENCE = 3
 
 
 @dataclass
@@ -80,12 +85,32 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _association(seen: np.ndarray, seen_toxic: np.ndarray, documents: int, toxic: int) -> np.ndarray:
-    """The chi-squared statistic of each term's presence against the label."""
+    """The chi-squared statistic of each presence count against the label."""
     expected = seen * (toxic / documents)
     spread = expected * (1 - toxic / documents) * (1 - seen / documents)
     return np.where(spread > 0, (seen_toxic - expected) ** 2 / np.where(spread > 0, spread, 1), 0)
 
 
+def _telling_terms(marks: np.ndarray, sizes: np.ndarray, which: np.ndarray, count: int, evidence: float) -> np.ndarray:
+    """Which terms say something about the label, alone or with another; ``which`` has the terms of all documents in turn.
+
+    Pairs are tested among the ``PAIRED_TERMS`` most frequent terms. There are many, so one needs more
+    evidence than a single term, and more than its terms have alone.
+    """
+    seen, toxic = np.bincount(which, minlength=count), marks.sum()
+    alone = _association(seen, np.bincount(which, np.repeat(marks, sizes), count), len(marks), toxic)
+    telling = alone >= evidence
+    common = np.argsort(-seen, kind="stable")[:PAIRED_TERMS]
+    place = np.full(count, -1)
+    place[common] = np.arange(len(common))
+    has = np.zeros((len(marks), len(common)), np.float32)
+    has[np.repeat(np.arange(len(marks)), sizes)[place[which] >= 0], place[which][place[which] >= 0]] = 1
+    together = _association(has.T @ has, has[marks == 1].T @ has[marks == 1], len(marks), toxic)
+    needed = np.maximum(PAIR_EVIDENCE * evidence, 2 * np.maximum(alone[common], alone[common][:, None]))
+    telling[common[(together >= needed).any(axis=0)]] = True
+    return telling
+
+
 def _descend(labels: np.ndarray, features: list[np.ndarray], count: int, rank: int, epochs: int, rate: float, decay: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Stochastic gradient descent with a step size for each term that shrinks with its past gradients."""
     random = np.random.default_rng(0)
@@ -121,8 +146,7 @@ def train_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), prior)
     documents = [row.values.to_numpy() for chunk in table.column("terms").chunks for row in chunk]
     terms, which = np.unique(np.concatenate(documents), return_inverse=True)
-    toxic = np.repeat(marks, [len(found) for found in documents])
-    terms = terms[_association(np.bincount(which), np.bincount(which, toxic), len(marks), marks.sum()) >= evidence]
+    terms = terms[_telling_terms(marks, np.array([len(found) for found in documents]), which, len(terms), evidence)]
     features = [np.flatnonzero(np.isin(terms, found, assume_unique=True)) for found in documents]
     weights, vectors, bias = _descend(marks, features, len(terms), rank, epochs, rate, decay)
     sampled = marks.mean()

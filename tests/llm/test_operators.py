@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from policy_mart.llm import decontaminate, labelled, mixture, quality, repeats, simhash, token_counts, token_files, topk, toxicity
 
@@ -203,6 +204,46 @@ def test_held_out_accuracy(spark, data_root, train, score, label, least):
     assert np.mean([(r.score >= 0.3) == (r[label] == 1) for r in scored]) >= least
 
 
+def test_runs_that_shared_a_cache_count_each_document_once(spark, texts, tmp_path):
+    docs, cache = spark.createDataFrame(texts, SCHEMA), tmp_path / "cache"
+    first = sorted(map(tuple, token_counts.token_counts(docs, TOKENIZER, str(cache)).collect()))
+    folder = str(next(cache.iterdir()))
+    # What a second run would have added, had it started before the first one ended.
+    spark.read.parquet(folder).write.parquet(str(tmp_path / "again"))
+    spark.read.parquet(str(tmp_path / "again")).write.mode("append").parquet(folder)
+    assert sorted(map(tuple, token_counts.token_counts(docs, TOKENIZER, str(cache)).collect())) == first
+
+
+def test_repeated_labelled_documents_count_once(spark):
+    docs = spark.createDataFrame([(1, "made up")] * 500 + [(2, "other"), (3, None), (3, "text")], SCHEMA)
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, 0), (4, None)], "doc_id long, quality int")
+    sample, share = labelled.labelled_sample(docs, labels, "quality", 10)
+    assert sorted(map(tuple, sample.collect())) == [(1, "made up", 1), (2, "other", 0), (3, "text", 0)] and share == pytest.approx(1 / 3)
+
+
+def test_words_that_are_toxic_only_together(spark):
+    """Made-up texts: each of the two words is as frequent in toxic as in other texts."""
+    chance = random.Random(2)
+    rows = []
+    for doc_id in range(1200):
+        one = chance.random() < 0.5
+        other = one if doc_id % 2 else not one
+        rows.append((doc_id, " ".join([f"w{chance.randrange(200)}" for _ in range(20)] + ["dirty"] * one + ["folks"] * other), doc_id % 2))
+    docs = spark.createDataFrame(rows, SCHEMA + ", toxic int")
+    model = spark.sparkContext.broadcast(toxicity.train_toxicity(docs.where("doc_id < 900"), docs.select("doc_id", "toxic")))
+    scored = docs.where("doc_id >= 900").select("toxic", toxicity.toxicity(model, "text").alias("score")).collect()
+    assert np.mean([(row.score >= 0.5) == (row.toxic == 1) for row in scored]) >= 0.98
+
+
+def test_most_held_out_toxic_texts_are_found(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = labelled.remainder("doc_id", 4) == 2
+    model = spark.sparkContext.broadcast(toxicity.train_toxicity(docs, labels.where(~held_out)))
+    scored = docs.join(labels.where(held_out & F.col("toxic").isNotNull()), "doc_id").select("toxic", (toxicity.toxicity(model, "text") >= 0.3).alias("found")).collect()
+    assert np.mean([row.found for row in scored if row.toxic]) >= 0.85
+    assert np.mean([row.found for row in scored if not row.toxic]) <= 0.01
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA + ", source string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
