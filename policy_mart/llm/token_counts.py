@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policy_mart.llm.pieces import digest, encoded, read_tokenizer
+from policy_mart.llm.stored import stored
 from policy_mart.session import new_work_dir
 
 CACHE = "content binary, n_tokens bigint"
@@ -47,6 +48,8 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     texts = keyed.join(missing, ["content", "id_hash"], "left_semi").select("content", "text")
     counted = texts.select("content", count_tokens(spark.sparkContext.broadcast(definition), "text").alias("n_tokens"))
     counted.groupBy("content").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(folder)
-    # Runs at the same time may both have counted a text.
-    stored = spark.read.schema(CACHE).parquet(folder).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
-    return keyed.select("doc_id", "n_bytes", "content").join(stored, "content").select("doc_id", "n_bytes", "n_tokens")
+    counts = spark.read.schema(CACHE).parquet(folder)
+    if cache:
+        # Runs at the same time may both have counted a text.
+        counts = stored(counts.groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
+    return keyed.select("doc_id", "n_bytes", "content").join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
