@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policy_mart.operators.reshape import all_periods
-from policy_mart.plans import analytics, approximate, claims, deliveries, history, hierarchy, models, quality, reports, sales, summaries
+from policy_mart.plans import analytics, approximate, claims, deliveries, experience, history, hierarchy, models, quality, reports, sales, summaries
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
 from policy_mart.schema import (
@@ -355,6 +355,11 @@ def agency_activity_any_span(spark: SparkSession, data_dir: str, root: str | Non
 # Reserving ---------------------------------------------------------------------------------
 
 
+def _claims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The claims and their bookings."""
+    return read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_movements")
+
+
 def loss_development_triangle(
     spark: SparkSession, data_dir: str, valuation_date: dt.date = claims.VALUATION_DATE
 ) -> DataFrame:
@@ -368,6 +373,18 @@ def loss_reserve_estimate(spark: SparkSession, data_dir: str, valuation_date: dt
     return claims.loss_reserve_estimate(loss_development_triangle(spark, data_dir, valuation_date))
 
 
+def agency_claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per policy and cost per claim of each agency and accident year."""
+    return experience.agency_claim_frequency(_figures(spark, data_dir), *_claims(spark, data_dir))
+
+
+def catastrophe_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five costliest three-day periods of each accident year and product line."""
+    return experience.catastrophe_periods(*_claims(spark, data_dir))
+
+
+agency_credibility = _staging_job(experience.agency_credibility)
+
 # Data quality ------------------------------------------------------------------------------
 
 duplicate_rows_report = _staging_job(quality.duplicate_rows)
