@@ -58,7 +58,7 @@ def test_rows_sent_again_replace_those_sent_before(spark, sent, tmp_path):
 
 
 def test_writers_at_the_same_time_lose_and_repeat_nothing(spark, sent, tmp_path):
-    first = jobs.deliveries.staging_changes(spark, str(tmp_path / "table"))
+    first = deliveries.staging_changes(spark, str(tmp_path / "table"))
     # A writer that stopped after writing its rows left no entry in the log.
     sent.where("delivery_id = 1000020").write.parquet(str(tmp_path / "table/changes/stopped"))
     for attempt in range(2):
