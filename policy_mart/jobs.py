@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policy_mart.operators.reshape import all_periods
-from policy_mart.plans import analytics, approximate, claims, deliveries, experience, history, hierarchy, models, quality, reports, sales, summaries
+from policy_mart.plans import analytics, approximate, claims, cleaning, deliveries, experience, history, hierarchy, models, quality, rating, reports, sales, summaries
 from policy_mart.plans import requests as request_jobs
 from policy_mart.plans import warehouse
 from policy_mart.schema import (
@@ -385,6 +385,12 @@ def catastrophe_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 agency_credibility = _staging_job(experience.agency_credibility)
 
+
+def loss_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses to expect of each product, state and year, from factors fitted to the figures of all agencies."""
+    return rating.loss_rating_model(spark, _figures(spark, data_dir), new_work_dir(spark, "rating"))
+
+
 # Data quality ------------------------------------------------------------------------------
 
 duplicate_rows_report = _staging_job(quality.duplicate_rows)
@@ -409,6 +415,13 @@ def staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.staging_validation(staging)
 
 
+def staging_standardized(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Staging with one spelling per state, product and vendor, written beside a table of the changes under ``root``."""
+    work, figures = root or new_work_dir(spark, "standardized"), _figures(spark, data_dir)
+    changed = spark.read.parquet(exports.write_table(cleaning.changes(cleaning.spellings(figures)), f"{work}/changes"))
+    return spark.read.parquet(exports.write_table(cleaning.standardized(figures, changed), f"{work}/staging"))
+
+
 def agency_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.agency_attribute_conflicts(_figures(spark, data_dir))
 

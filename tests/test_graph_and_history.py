@@ -42,6 +42,17 @@ def test_roots_on_made_up_links(spark):
     assert got[8] == (5, 3) and got[9] == (50, 1) and got[4] == (4, 0)
 
 
+def test_roots_of_long_chains_and_cycles(spark):
+    """Made-up links: a chain of 300, a cycle of 200 and a chain of 150 smaller ids that leads into it."""
+    chain = [(agency, agency + 1) for agency in range(10_000, 10_300)]
+    cycle = [(20_000 + (at * 37) % 200, 20_000 + ((at + 1) * 37) % 200) for at in range(200)]
+    tail = [(agency, agency - 1) for agency in range(101, 250)] + [(100, 20_050)]
+    pairs = [*chain, *cycle, *tail]
+    df = spark.createDataFrame(pairs, "AGENCY_ID bigint, PRIMARY_AGENCY_ID bigint")
+    got = {r.AGENCY_ID: (r.root_agency_id, r.depth) for r in hierarchy.hierarchy_roots(df).collect()}
+    assert got == brute_roots(pairs, {a for a, _ in pairs})
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_roots_on_tables(spark, request, which):
     staging = read_figures(spark, request.getfixturevalue(which))

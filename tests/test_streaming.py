@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from compare import rows
 from policy_mart.plans import deliveries, warehouse
 from policy_mart.sources import feed
-from policy_mart.sources.tables import read_feed_lines, read_figures, read_requests
-from policy_mart.streaming import feed_ingest, figures, requests
+from policy_mart.sources.tables import read_feed_lines, read_figures, read_requests, read_table
+from policy_mart.streaming import feed_ingest, figures, large_losses, requests
 
 
 @pytest.fixture
@@ -64,3 +64,25 @@ def test_closed_windows(spark, odd, run):
     assert len(given) == len(found)
     assert given.keys() <= bounds.keys()
     assert all(least <= given.get(window, 0) <= most for window, (least, most) in bounds.items())
+
+
+def first_crossings(bookings, threshold):
+    """For each claim its first booking, by date and id, at which its losses reach the threshold, and those losses."""
+    losses, found = {}, {}
+    for row in sorted(bookings, key=lambda row: (row.booked_date, row.movement_id)):
+        losses[row.claim_id] = losses.get(row.claim_id, 0) + (row.PAID_AMT or 0) + (row.RESERVE_CHG_AMT or 0)
+        if losses[row.claim_id] >= threshold:
+            found.setdefault(row.claim_id, (row.movement_id, row.booked_date, losses[row.claim_id]))
+    return found
+
+
+@pytest.mark.parametrize("threshold", [100_000, 5_000])
+def test_large_losses(spark, odd, run, threshold):
+    claims, bookings = read_table(spark, odd, "claims").where("claim_id % 7 > 0"), read_table(spark, odd, "claim_movements")
+    out = run(bookings, "booked_date", lambda *stream: large_losses.start(stream[0], claims, *stream[1:], threshold=threshold))
+    found = large_losses.alerts(spark, out).collect()
+    wanted = first_crossings(bookings.collect(), threshold)
+    owners = {row.claim_id: (row.AGENCY_ID, row.PROD_ABBR, row.STATE_ABBR) for row in claims.collect()}
+    assert {row.claim_id: tuple(row)[1:4] for row in found} == wanted
+    assert len(found) == len(wanted) > 0
+    assert all(tuple(row)[4:] == owners.get(row.claim_id, (None, None, None)) for row in found)
