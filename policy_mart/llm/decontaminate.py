@@ -7,7 +7,9 @@ task that reads them. The benchmark is sent to all tasks in blocks of bounded si
 
 A window is ``window`` consecutive words of one benchmark item; an item with fewer words, but not
 none, is one window. Words are runs of letters and digits (every non-ASCII character counts as a
-letter), with A-Z read as a-z. Null and empty texts have no words and no matches.
+letter), with A-Z read as a-z. Null and empty texts have no words and no matches. A very long text is
+searched piece by piece: neighbouring pieces share all but one of a window's words, and runs of windows
+that go on in the next piece are joined, so the result is that of the whole text.
 """
 
 from __future__ import annotations
@@ -17,13 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policy_mart.llm.words import ALPHANUMERIC, find_words, hash_words, row_blocks
+from policy_mart.llm.words import ALPHANUMERIC, LOWER, Words, find_words, hash_words, row_blocks, utf8
 
 #: Text of the benchmark that one block holds; larger benchmarks are searched block after block.
 BLOCK_BYTES = 16 << 20
+#: Text that is searched at a time, so that memory doesn't grow with the longest text.
+PIECE_BYTES = 4 << 20
 MATCHES = "struct<n_words: bigint, matches: array<struct<item_id: string, start: int, length: int>>>"
 #: Words of a suffix that fit in one 64-bit sort key.
 _PACKED, _WORD_BITS = 2, 31
@@ -74,7 +79,26 @@ def _bisect(keys: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndar
     return low
 
 
-def _search(texts: pa.Array, bench: _Benchmark, window: int) -> pa.Array:
+def _runs(row: np.ndarray, item: np.ndarray, start: np.ndarray, last: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Joins runs of windows of the same row and item where one begins at most one word after the last window of another.
+
+    ``start`` and ``last`` are where a run's first and last window begin, ``end`` is where its farthest window ends.
+    """
+    order = np.lexsort((start, item, row))
+    row, item, start, last, end = (values[order] for values in (row, item, start, last, end))
+    other = np.zeros(len(row), np.int64)
+    other[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+    # Each row and item gets a range of its own, far from the others.
+    apart = np.cumsum(other) << 32
+    reached = np.maximum.accumulate(last + apart)
+    fresh = np.ones(len(row), bool)
+    fresh[1:] = (start + apart)[1:] > reached[:-1] + 1
+    heads = np.flatnonzero(fresh)
+    return row[heads], item[heads], start[heads], np.maximum.reduceat(last, heads), np.maximum.reduceat(end, heads)
+
+
+def _found(texts: pa.Array, bench: _Benchmark, window: int) -> tuple[Words, tuple[np.ndarray, ...]]:
+    """The words of the texts, and runs of benchmark windows in them, by word of their row."""
     words = find_words(texts, ALPHANUMERIC, lower=True)
     hashes, size = hash_words(words), len(words.starts)
     slot = np.minimum(np.searchsorted(bench.vocabulary, hashes), len(bench.vocabulary) - 1)
@@ -107,36 +131,72 @@ def _search(texts: pa.Array, bench: _Benchmark, window: int) -> pa.Array:
     item = bench.items[np.arange(len(pair)) - np.repeat(np.cumsum(owners) - bench.first_item[which + 1], owners)]
     at, length = at[pair], bench.lengths[which][pair]
     row = words.rows()[at]
-    order = np.lexsort((at, item, row))
-    at, item, row, length = at[order], item[order], row[order], length[order]
-    fresh = np.ones(len(at), bool)
-    fresh[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] > at[:-1] + 1)
-    heads = np.flatnonzero(fresh)
-    ends = np.maximum.reduceat(at + length, heads)
+    at = at - words.first[row]
+    return words, _runs(row, item, at, at, at + length)
+
+
+def _pieces(data: np.ndarray, most: int) -> Iterator[int]:
+    """Where to cut a text: after about ``most`` bytes each, never inside a word."""
+    at = 0
+    while at < len(data):
+        at += most
+        while at < len(data):
+            gaps = np.flatnonzero(~ALPHANUMERIC[LOWER[data[at : at + 4096]]])
+            if len(gaps):
+                at += int(gaps[0])
+                break
+            at += 4096
+        yield min(at, len(data))
+
+
+def _found_in_pieces(text: pa.Array, bench: _Benchmark, window: int, most: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """The number of words of a single text, and its runs of benchmark windows."""
+    data, _ = utf8(text)
+    begin, before, count, runs = 0, 0, 0, None
+    for end in _pieces(data, most):
+        piece = pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(np.array([0, end - begin], np.int64)), pa.py_buffer(data[begin:end])])
+        words, (row, item, *places) = _found(piece, bench, window)
+        found = (row, item, *[place + before for place in places])
+        runs = found if runs is None else _runs(*map(np.concatenate, zip(runs, found)))
+        count = before + len(words.starts)
+        # The next piece begins with the last words of this one, one less than a window has.
+        shared = min(window - 1, len(words.starts))
+        begin, before = (begin + int(words.starts[-shared]) if shared else end), count - shared
+    return np.array([count]), runs
+
+
+def _search(texts: pa.Array, bench: _Benchmark, window: int, most: int = PIECE_BYTES) -> pa.Array:
+    """Number of words and matches of each text."""
+    counts, parts = [np.zeros(0, np.int64)], [tuple(np.zeros(0, np.int64) for _ in range(5))]
+    for begin, upto in row_blocks(texts, most):
+        block = texts[begin:upto]
+        if upto == begin + 1:
+            n_words, runs = _found_in_pieces(block, bench, window, most) if pc.binary_length(block)[0].as_py() else (np.zeros(1, np.int64), parts[0])
+        else:
+            words, runs = _found(block, bench, window)
+            n_words = words.counts
+        counts.append(n_words)
+        parts.append((runs[0] + begin, *runs[1:]))
+    row, item, start, _, end = map(np.concatenate, zip(*parts))
     matches = pa.StructArray.from_arrays(
-        [
-            pa.array(bench.names, pa.string()).take(pa.array(item[heads])),
-            pa.array((at - words.first[row])[heads], pa.int32()),
-            pa.array(ends - at[heads], pa.int32()),
-        ],
+        [pa.array(bench.names, pa.string()).take(pa.array(item)), pa.array(start, pa.int32()), pa.array(end - start, pa.int32())],
         ["item_id", "start", "length"],
     )
-    borders = pa.array(np.searchsorted(row[heads], np.arange(len(texts) + 1)), pa.int32())
-    return pa.StructArray.from_arrays([pa.array(words.counts, pa.int64()), pa.ListArray.from_arrays(borders, matches)], ["n_words", "matches"])
+    borders = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(counts), pa.int64()), pa.ListArray.from_arrays(borders, matches)], ["n_words", "matches"])
 
 
 def _search_column(bench, window: int) -> Column:
     @F.arrow_udf(MATCHES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            blocks = [_search(texts[begin:end], bench.value, window) for begin, end in row_blocks(texts)]
-            yield pa.concat_arrays(blocks or [_search(texts, bench.value, window)])
+            yield _search(texts, bench.value, window)
 
     return search("text")
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[_Benchmark]:
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-total // BLOCK_BYTES)
     for number in range(count):
