@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policy_mart.llm.stored import parts_for, stored
+from policy_mart.llm.stored import dealt, parts_for, stored
 from policy_mart.llm.words import NOT_BLANK, Words, find_words, groups, hash_windows, hash_words, joined, lists, row_blocks
 
 #: Period and the remainders that cover every difference modulo it, for windows of so many words at least.
@@ -200,9 +200,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("a window has at least one word")
     parts = parts_for(docs)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("given_id"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-    by_part = texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int"))
+    by_part = dealt(texts.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int")), parts)
     anchors = texts.select("doc_id", "text").mapInArrow(_anchors(window, parts), f"{PLACES}, keys array<bigint>")
-    repeated = stored(anchors.groupBy("part").applyInArrow(_repeated_anchors(parts), PLACES), "repeated-anchors")
-    windows = by_part.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(_windows(window, parts), f"{PLACES}, keys array<bigint>, more array<bigint>")
-    places = repeated.unionByName(windows.groupBy("part").applyInArrow(_later_windows(parts), PLACES))
-    return by_part.groupBy("part").cogroup(places.groupBy("part")).applyInArrow(_without_repeats(window), "doc_id bigint, text string, n_words bigint, n_removed bigint")
+    repeated = stored(dealt(anchors, parts).groupBy("part").applyInArrow(_repeated_anchors(parts), PLACES), "repeated-anchors")
+    windows = by_part.groupBy("part").cogroup(dealt(repeated, parts).groupBy("part")).applyInArrow(_windows(window, parts), f"{PLACES}, keys array<bigint>, more array<bigint>")
+    places = repeated.unionByName(dealt(windows, parts).groupBy("part").applyInArrow(_later_windows(parts), PLACES))
+    return by_part.groupBy("part").cogroup(dealt(places, parts).groupBy("part")).applyInArrow(_without_repeats(window), "doc_id bigint, text string, n_words bigint, n_removed bigint")

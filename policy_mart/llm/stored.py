@@ -23,3 +23,12 @@ def parts_for(texts: DataFrame, column: str = "text", part_bytes: int = PART_BYT
     total = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
     wanted = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // part_bytes))
     return wanted | 1
+
+
+def dealt(frame: DataFrame, parts: int, per_task: int = 4) -> DataFrame:
+    """The frame ready for grouping by ``part``, with so many tasks that each gets about ``per_task`` parts at most.
+
+    Spark's usual number of shuffle partitions stays where it is enough; otherwise a task's share would grow with the data.
+    """
+    wanted = -(-parts // per_task)
+    return frame.repartition(wanted, "part") if wanted > int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) else frame

@@ -33,8 +33,10 @@ def texts():
     return rows
 
 
-@pytest.mark.parametrize("window", [20, 3])
-def test_repeated_passages(spark, texts, window):
+@pytest.mark.parametrize(("window", "parts"), [(20, None), (3, None), (3, 61)])
+def test_repeated_passages(spark, texts, window, parts, monkeypatch):
+    if parts:
+        monkeypatch.setattr(repeats, "parts_for", lambda docs: parts)
     seen, expected = set(), {}
     for doc_id, text in sorted(texts):
         words, gone = (text or "").split(), set()
