@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policy_mart.llm.pieces import encoded, read_tokenizer
-from policy_mart.llm.stored import stored
 
 SHARD_IDS = 2_000_000
-SHARDS = "part int, number int, n_ids bigint, doc_ids array<bigint>, shard binary"
+SHARDS = "part int, before bigint, n_ids bigint, doc_ids array<bigint>, shard binary"
 _HEADER, _BLOCK = 5, 512
 
 
@@ -87,12 +86,12 @@ def read_shard(shard: bytes) -> tuple[Boundaries, np.ndarray]:
 
 def _shards(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, ids, documents, held = TaskContext.get().partitionId(), 0, [], [], 0
+        part, before, ids, documents, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def shard() -> pa.RecordBatch:
-            values = [[part], [number], [held], [ids], [write_shard(documents, dtype)]]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(value, kind) for value, kind in zip(values, types)], ["part", "number", "n_ids", "doc_ids", "shard"])
+            values = [[part], [before], [held], [ids], [write_shard(documents, dtype)]]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(value, kind) for value, kind in zip(values, types)], ["part", "before", "n_ids", "doc_ids", "shard"])
 
         for batch in batches:
             for doc_id, (tokens, dtype) in zip(batch.column("doc_id").to_pylist(), encoded(definition.value, batch.column("text").to_pylist())):
@@ -101,7 +100,7 @@ def _shards(definition, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 held += len(documents[-1]) // dtype.itemsize
                 if held >= SHARD_IDS:
                     yield shard()
-                    number, ids, documents, held = number + 1, [], [], 0
+                    before, ids, documents, held = before + held, [], [], 0
         if documents:
             yield shard()
 
@@ -132,8 +131,11 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids before it in all shards), ``n_tokens`` and ``ids_crc32`` per document in the files."""
     shards = spark.read.schema(SHARDS).parquet(path)
-    upto = F.sum("n_ids").over(Window.orderBy("part", "number"))
-    # One small row per shard: written first, so that Spark knows its size and leaves the shards where they are.
-    firsts = stored(shards.select("part", "number", (upto - F.col("n_ids")).alias("first")), "shard-places")
-    placed = shards.join(firsts, ["part", "number"]).select("first", "doc_ids", "shard")
+    # A shard knows the ids before it in its part. What all earlier parts hold is one row for each writing
+    # task, so it can always be sent to the shards, which stay where they are.
+    totals = shards.groupBy("part").agg(F.sum("n_ids").alias("held"))
+    earlier = F.sum("held").over(Window.orderBy("part")) - F.col("held")
+    placed = shards.join(F.broadcast(totals.select("part", earlier.alias("earlier"))), "part").select(
+        (F.col("earlier") + F.col("before")).alias("first"), "doc_ids", "shard"
+    )
     return placed.mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -132,7 +132,14 @@ def test_tokens_counted_once_and_read_back(spark, texts, tmp_path, monkeypatch):
         written = ids[doc_id] + [0]
         expected.append((doc_id, start, len(written), zlib.crc32(np.array(written, "<u4").tobytes())))
         start += len(written)
-    assert sorted(map(tuple, token_files.read_token_files(spark, str(tmp_path / "files")).collect())) == expected
+    found = token_files.read_token_files(spark, str(tmp_path / "files"))
+    assert sorted(map(tuple, found.collect())) == expected
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read_token_files(spark, str(tmp_path / "files"))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_boundaries_give_single_and_all_ends():
