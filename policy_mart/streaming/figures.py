@@ -5,9 +5,9 @@
   replace the old ones in the fact table. Late rows for old years simply
   update their key; there is no watermark because no key ever closes.
 * Deduplicated staging drops rows equal in every column to one already
-  landed. Copies share their delivery time, so a watermark on
-  ``delivered_at`` bounds the deduplication state. Figures must therefore
-  arrive in the order of ``delivered_at``, at most an hour late.
+  landed. Copies share their delivery time, so a batch is compared only with
+  the batches whose rows were delivered within the last hour. Rows that come
+  later than that go to a table of their own, where nothing is lost.
 * Upserted staging applies each batch of deliveries by natural key.
 
 Both kept tables are tables of changes: a batch adds its own rows and a replayed
@@ -25,8 +25,10 @@ from policy_mart.operators.reshape import drop_null_keys
 from policy_mart.plans.deliveries import staging_changes
 from policy_mart.schema import DELIVERED_AT, FACT_KEYS, FACT_MEASURES, FIGURE_TYPES, MONEY
 from policy_mart.sinks.changes import VERSION, ChangeTable
+from policy_mart.streaming.batches import BATCH, batch_path, read_batches, write_batch
 
 DEDUP_DELAY = "1 hour"
+NEWEST = T.StructType([T.StructField("newest", T.TimestampType())])
 FACT_SCHEMA = T.StructType(
     [*(T.StructField(k, dict(FIGURE_TYPES)[k]) for k in FACT_KEYS), *(T.StructField(m, MONEY) for m in FACT_MEASURES)]
 )
@@ -65,18 +67,45 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
 # Deduplicated staging ---------------------------------------------------------------------
 
 
-def start_dedup(figures: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each distinct figures row once to the Parquet table at ``path``."""
-    distinct = figures.withWatermark(DELIVERED_AT, DEDUP_DELAY).dropDuplicates(figures.columns)
-    writer = (
-        distinct.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
+def start_dedup(figures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Land each distinct figures row once under ``root``; see :func:`distinct_staging` and :func:`late_rows`.
+
+    A row is late if it was delivered more than an hour before the newest row of all earlier batches.
+    """
+    schema = figures.schema
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = f"{root}/arrived"
+        # Each batch's newest delivery time; a repeated batch looks at the batches before it only.
+        earlier = read_batches(spark, arrived, NEWEST).where(F.col(BATCH) < batch_id) if batch_id else spark.createDataFrame([], f"newest timestamp, {BATCH} bigint")
+        bound = earlier.agg(F.unix_micros(F.max("newest") - F.expr(f"INTERVAL {DEDUP_DELAY}"))).first()[0]
+        late = F.lit(False) if bound is None else F.coalesce(F.unix_micros(DELIVERED_AT) < bound, F.lit(False))
+        recent = [] if bound is None else [row[BATCH] for row in earlier.where(F.unix_micros("newest") >= bound).select(BATCH).collect()]
+        prompt = batch.where(~late).dropDuplicates()
+        if recent:
+            landed = spark.read.schema(schema).parquet(*[batch_path(f"{root}/staging", number) for number in recent])
+            # Structs are equal if all their fields are, missing ones included.
+            known = landed.select(F.struct(*schema.names).alias("_known"))
+            prompt = prompt.join(known, F.struct(*schema.names) == F.col("_known"), "left_anti")
+        write_batch(prompt, f"{root}/staging", batch_id)
+        write_batch(batch.where(late), f"{root}/late", batch_id)
+        write_batch(batch.agg(F.max(DELIVERED_AT).alias("newest")), arrived, batch_id)
+
+    writer = figures.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def distinct_staging(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The distinct rows landed so far."""
+    return read_batches(spark, f"{root}/staging", schema).drop(BATCH)
+
+
+def late_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows that came too late to be compared with those landed, repeats included."""
+    return read_batches(spark, f"{root}/late", schema).drop(BATCH)
+
+
 # Upserted staging -------------------------------------------------------------------------
 
 

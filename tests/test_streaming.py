@@ -36,7 +36,27 @@ def test_fact(spark, odd, run):
 def test_distinct_staging(spark, odd, run):
     table = read_figures(spark, odd)
     out = run(table, "delivered_at", figures.start_dedup)
-    assert rows(spark.read.parquet(out).select(*table.columns)) == rows(table.distinct())
+    assert rows(figures.distinct_staging(spark, out, table.schema)) == rows(table.distinct())
+    assert figures.late_rows(spark, out, table.schema).isEmpty()
+
+
+def test_late_and_repeated_figures(spark, tmp_path):
+    """Made-up rows: repeats within a batch and across batches, one within the hour and two after it."""
+    schema = "AGENCY_ID bigint, VENDOR string, delivered_at timestamp"
+    batches = [
+        [(1, None, "10:00"), (1, None, "10:00"), (2, "a", "10:00")],
+        [(1, None, "10:00"), (3, "b", "12:00"), (4, "c", "09:30")],
+        [(2, "a", "10:00"), (5, "d", "10:59"), (6, "e", "11:00"), (3, "b", "12:00"), (3, "B", "12:00")],
+    ]
+    at = F.to_timestamp(F.concat(F.lit("2020-01-01 "), "delivered_at"))
+    for batch in batches:
+        arrived = spark.createDataFrame(batch, "AGENCY_ID bigint, VENDOR string, delivered_at string").withColumn("delivered_at", at)
+        arrived.write.mode("append").parquet(str(tmp_path / "arrived"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "arrived"))
+        figures.start_dedup(stream, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+    schema = stream.schema
+    assert sorted(row[0] for row in figures.distinct_staging(spark, str(tmp_path / "out"), schema).collect()) == [1, 2, 3, 3, 4, 6]
+    assert sorted(row[0] for row in figures.late_rows(spark, str(tmp_path / "out"), schema).collect()) == [2, 5]
 
 
 def test_upserted_staging(spark, odd, run):
