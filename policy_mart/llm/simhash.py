@@ -82,7 +82,8 @@ def near_pairs(prints: DataFrame, distance: int = 2, segments: int = 2) -> DataF
     for more_probes, more_table in lookups[1:]:
         probes, table = probes.unionByName(more_probes), table.unionByName(more_table)
     close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= distance
-    found = probes.join(table, (probes.segment == table.segment) & (probes.key == table.key) & (F.col("one") < F.col("other")) & close)
+    # Spark takes the lookups to be as few as the fingerprints, and could broadcast them all.
+    found = probes.hint("merge").join(table, (probes.segment == table.segment) & (probes.key == table.key) & (F.col("one") < F.col("other")) & close)
     return found.select("one", "other")
 
 

@@ -103,6 +103,14 @@ def test_fingerprints_and_groups(spark, texts):
     assert {r.doc_id for r in simhash.without_near_duplicates(docs).collect()} == set(group.values())
 
 
+def test_lookups_of_near_fingerprints_are_not_broadcast(spark):
+    """They are many times as many as the fingerprints, whose size is all that Spark knows."""
+    prints = spark.range(40).select((F.col("id") * 8).alias("print"))
+    pairs = simhash.near_pairs(prints)
+    assert {(min(r), max(r)) for r in pairs.collect()} == {(8 * a, 8 * b) for a in range(40) for b in range(a + 1, 40) if (a ^ b).bit_count() <= 2}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_stays_per_group_of_near_duplicates(spark):
     """Ids repeat or are missing; the texts are made up for the test."""
     one, two, three = ("red green blue", "salt pepper", "north south east west")
