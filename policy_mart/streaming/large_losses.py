@@ -1,9 +1,10 @@
 """An alert for each claim as soon as its incurred losses reach a threshold, from a stream of bookings.
 
 Bookings arrive in the order of ``booked_date`` and ``movement_id``; within a micro-batch they may come
-in any order. A keyed state holds each claim's losses so far and whether it was reported. A batch's
+in any order. A keyed state holds each claim's losses so far and whether it was reported, for a few
+thousand groups of claims, so that Python is called once for a group and not for each claim. A batch's
 alerts are written under its id, so a repeated batch replaces its own and a restart neither loses nor
-repeats any. A task keeps three numbers for each of a claim's bookings in the batch; the source's
+repeats any. A task keeps a group's claims and its bookings in the batch in memory; the source's
 options, such as ``maxFilesPerTrigger``, bound the batch.
 """
 
@@ -22,6 +23,10 @@ from policy_mart.schema import AGENCY_ID, MONEY, PROD_ABBR, STATE_ABBR
 from policy_mart.streaming.batches import batch_path, read_batches, write_batch
 
 THRESHOLD = 100_000
+#: Claims are followed in so many groups: enough to spread over a cluster, and few against the claims.
+GROUPS = 4096
+#: The group of bookings without a claim, which count as one claim.
+_UNNAMED = -1
 CROSSING = "claim_id bigint, movement_id bigint, booked_day int, cents bigint"
 OWNER = [AGENCY_ID, PROD_ABBR, STATE_ABBR]
 ALERT = f"claim_id bigint, movement_id bigint, booked_date date, incurred decimal(19,2), {AGENCY_ID} bigint, {PROD_ABBR} string, {STATE_ABBR} string"
@@ -31,19 +36,30 @@ def _first_crossing(threshold_cents: int):
     """For each claim: the first booking after which its losses are at or above the threshold, once."""
 
     def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, reported = state.get if state.exists else (0, False)
-        if reported:
-            return
-        columns = [[part[name].to_numpy() for name in ("booked_day", "movement_id", "cents")] for part in parts]
-        day, movement, cents = (np.concatenate(values) for values in zip(*columns))
-        order = np.lexsort((movement, day))
-        losses = before + np.cumsum(cents[order])
-        above = losses >= threshold_cents
-        state.update((int(losses[-1]), bool(above.any())))
-        if above.any():
-            first = int(above.argmax())
-            booking = order[first]
-            yield pd.DataFrame({"claim_id": [key[0]], "movement_id": [movement[booking]], "booked_day": [day[booking]], "cents": [losses[first]]})
+        known, known_losses, known_reported = (np.frombuffer(value, kind) for value, kind in zip(state.get if state.exists else (b"", b"", b""), (np.int64, np.int64, bool)))
+        columns = [[part[name].to_numpy() for name in ("claim", "booked_day", "movement_id", "cents")] for part in parts]
+        claim, day, movement, cents = (np.concatenate(values) for values in zip(*columns))
+        order = np.lexsort((movement, day, claim))
+        claim, day, movement, cents = (values[order] for values in (claim, day, movement, cents))
+
+        claims = np.union1d(known, claim)
+        losses, reported = np.zeros(len(claims), np.int64), np.zeros(len(claims), bool)
+        old = np.searchsorted(claims, known)
+        losses[old], reported[old] = known_losses, known_reported
+
+        place, heads = np.searchsorted(claims, claim), np.flatnonzero(np.append(True, claim[1:] != claim[:-1]))
+        counts = np.diff(np.append(heads, len(claim)))
+        running = np.cumsum(cents)
+        running += np.repeat(losses[place[heads]] - (running - cents)[heads], counts)
+        above = np.flatnonzero((running >= threshold_cents) & ~reported[place])
+        first = above[np.unique(claim[above], return_index=True)[1]]
+
+        losses[place[heads]] = running[heads + counts - 1]
+        reported[place[first]] = True
+        state.update((claims.tobytes(), losses.tobytes(), reported.tobytes()))
+        if len(first):
+            named = pd.array(claim[first], "Int64") if key[0] != _UNNAMED else pd.array([None] * len(first), "Int64")
+            yield pd.DataFrame({"claim_id": named, "movement_id": movement[first], "booked_day": day[first], "cents": running[first]})
 
     return follow
 
@@ -51,9 +67,10 @@ def _first_crossing(threshold_cents: int):
 def start(movements: DataFrame, claims: DataFrame, root: str, checkpoint: str, threshold: int = THRESHOLD, available_now: bool = True) -> StreamingQuery:
     """Report claims of the stored table ``claims`` under ``root`` while the streaming DataFrame ``movements`` arrives."""
     amount = F.coalesce("PAID_AMT", F.lit(0)) + F.coalesce("RESERVE_CHG_AMT", F.lit(0))
-    bookings = movements.select("claim_id", "movement_id", F.unix_date("booked_date").alias("booked_day"), (amount * 100).cast("bigint").alias("cents"))
-    crossings = bookings.groupBy("claim_id").applyInPandasWithState(
-        _first_crossing(threshold * 100), CROSSING, "cents bigint, reported boolean", "append", GroupStateTimeout.NoTimeout
+    group = F.when(F.col("claim_id").isNull(), _UNNAMED).otherwise(F.pmod(F.xxhash64("claim_id"), F.lit(GROUPS))).cast("int").alias("group")
+    bookings = movements.select(group, F.coalesce("claim_id", F.lit(0)).cast("bigint").alias("claim"), "movement_id", F.unix_date("booked_date").alias("booked_day"), (amount * 100).cast("bigint").alias("cents"))
+    crossings = bookings.groupBy("group").applyInPandasWithState(
+        _first_crossing(threshold * 100), CROSSING, "claims binary, cents binary, reported binary", "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:

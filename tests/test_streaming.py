@@ -106,3 +106,24 @@ def test_large_losses(spark, odd, run, threshold):
     assert {row.claim_id: tuple(row)[1:4] for row in found} == wanted
     assert len(found) == len(wanted) > 0
     assert all(tuple(row)[4:] == owners.get(row.claim_id, (None, None, None)) for row in found)
+
+
+def test_large_losses_call_python_for_groups_of_claims(spark, run):
+    """More claims than groups, some without an id; the bookings are made up for the test."""
+    claim = F.when(F.col("id") % 20_000 > 0, F.col("id") % 20_000)
+    amount = (F.col("id") % 977).cast("decimal(19,2)").alias("PAID_AMT")
+    day = F.date_add(F.lit("2020-01-01"), (F.col("id") / 8_000).cast("int")).alias("booked_date")
+    bookings = spark.range(60_000).select(F.col("id").alias("movement_id"), claim.alias("claim_id"), day, amount, F.lit(None).cast("decimal(19,2)").alias("RESERVE_CHG_AMT"))
+    claims = spark.range(1).select(F.col("id").alias("claim_id"), F.lit(1).cast("bigint").alias("AGENCY_ID"), F.lit("A").alias("PROD_ABBR"), F.lit("OH").alias("STATE_ABBR"))
+    groups = []
+
+    def start(*stream):
+        query = large_losses.start(stream[0], claims, *stream[1:], threshold=900)
+        query.awaitTermination()
+        groups.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        return query
+
+    found = large_losses.alerts(spark, run(bookings.localCheckpoint(), "booked_date", start)).collect()
+    assert {row.claim_id: tuple(row)[1:4] for row in found} == first_crossings(bookings.collect(), 900)
+    assert len(found) == len({row.claim_id for row in found})
+    assert max(groups) <= large_losses.GROUPS + 1
