@@ -131,19 +131,25 @@ def compact(table: ChangeTable) -> None:
 
 
 def load_by_several_writers(table: ChangeTable, staging: DataFrame, arrivals: str, writers: int = 4) -> DataFrame:
-    """Adds each delivery as one change, ``writers`` of them at a time; ``delivery_id`` and ``version`` of all.
+    """Adds each delivery as one change, by so many ``writers`` at the same time; ``delivery_id`` and ``version`` of all.
 
-    The deliveries are first laid apart in the new folder ``arrivals``, so that each writer reads only its own.
+    The deliveries are first dealt to the writers in the new folder ``arrivals``, so that each reads only its
+    own. A writer stores its deliveries in one job, however many there are, and waits for no other writer.
     """
     ids = deliveries_in_order(staging)
-    apart = staging.withColumn("arrival", F.col(DELIVERY_ID)).hint("rebalance", "arrival")
-    write_table(apart, arrivals, partition_by=["arrival"])
+    shares = [ids[len(ids) * k // writers : len(ids) * (k + 1) // writers] for k in range(writers)]
+    dealt = table.spark.createDataFrame([(delivery, k) for k, share in enumerate(shares) for delivery in share], "_delivery bigint, writer int")
+    apart = staging.join(F.broadcast(dealt), F.col(DELIVERY_ID).eqNullSafe(F.col("_delivery"))).drop("_delivery")
+    write_table(apart, arrivals, partition_by=["writer"])
 
-    def load(delivery: int) -> tuple[int, int]:
-        return delivery, table.append(str(delivery), table.spark.read.schema(staging.schema).parquet(f"{arrivals}/arrival={delivery}"))
+    def load(writer: int) -> list[tuple[int, int]]:
+        own = table.spark.read.schema(staging.schema).parquet(f"{arrivals}/writer={writer}")
+        versions = table.append_each(own, DELIVERY_ID, shares[writer])
+        return [(delivery, versions[str(delivery)]) for delivery in shares[writer]]
 
     with ThreadPoolExecutor(writers) as pool:
-        return table.spark.createDataFrame(list(pool.map(load, ids)), f"{DELIVERY_ID} bigint, {VERSION} bigint")
+        loaded = pool.map(load, [k for k, share in enumerate(shares) if share])
+        return table.spark.createDataFrame([pair for pairs in loaded for pair in pairs], f"{DELIVERY_ID} bigint, {VERSION} bigint")
 
 
 def delivery_versions(table: ChangeTable, versions: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Tables kept as a log of changes, which several writers may extend at the same time.
 
-A change writes only its own rows, into a folder of its own, and then adds one entry to the log. Only
-one writer can create the entry of a version, and one that comes second takes the next version, so
-no change is lost and versions have no gaps. A change has a name; one whose name is in the log already
-adds nothing, so a load that stopped can simply run again.
+A writer stores only its own rows, in a new folder, and then adds one entry to the log, which may hold
+many changes with a version each. Only one writer can create the entry that follows the newest version,
+and one that comes second takes the next versions, so no change is lost and versions have no gaps. A
+change has a name; one whose name is in the log already adds nothing, so a load that stopped can simply
+run again. Jobs, files and log entries grow with the loads and their rows, not with the changes in them.
 
 Readers get the rows of all changes up to a version, each with the ``version`` that added it, and work
 out themselves which rows still count. To spare them old changes, the rows that count can be merged
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from pyspark.sql import types as T
 from policy_mart.sinks.shared_files import create_once, file_names, read_file
 
 VERSION = "version"
-_FOLDER = "change"
+#: The place of a row's change among those stored in one folder.
+_PLACE = "_place"
 _MERGED = ".merged.json"
 
 
@@ -32,12 +34,13 @@ _MERGED = ".merged.json"
 class Log:
     """A table at one version: the version that each named change made, and the folders with its rows.
 
-    Rows of a merged folder carry their versions themselves; its version here is None.
+    A folder has the versions of its changes by their places in it. Rows of a merged folder carry
+    their versions themselves; it has None here.
     """
 
     version: int
     changes: dict[str, int]
-    folders: dict[str, int | None]
+    folders: dict[str, dict[int, int] | None]
 
 
 def _entry(version: int, suffix: str = ".json") -> str:
@@ -51,6 +54,13 @@ class ChangeTable:
     spark: SparkSession
     root: str
     schema: T.StructType
+    #: Entries never change, so each is read once.
+    _entries: dict[str, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def _read(self, name: str) -> dict:
+        if name not in self._entries:
+            self._entries[name] = json.loads(read_file(self.spark, f"{self.root}/log/{name}"))
+        return self._entries[name]
 
     def log(self, version: int | None = None) -> Log:
         """The newest state, or that of an earlier ``version``; version 0 is the empty table."""
@@ -60,12 +70,16 @@ class ChangeTable:
         merged = max((name for name in names if name.endswith(_MERGED)), default=None)
         changes, folders, newest = {}, {}, 0
         if merged:
-            entry, newest = json.loads(read_file(self.spark, f"{self.root}/log/{merged}")), int(merged[:12])
-            changes, folders = entry["changes"], {entry["folder"]: None}
+            entry, newest = self._read(merged), int(merged[:12])
+            changes, folders = dict(entry["changes"]), {entry["folder"]: None}
         for name in names:
             if not name.endswith(_MERGED) and int(name[:12]) > newest:
-                entry = json.loads(read_file(self.spark, f"{self.root}/log/{name}"))
-                changes[entry["name"]] = folders[entry["folder"]] = int(name[:12])
+                entry = self._read(name)
+                # Tables stored earlier have entries of a single change.
+                added = entry["changes"] if "changes" in entry else [(entry["name"], 0)]
+                for number, (change, place) in enumerate(added, int(name[:12])):
+                    if version is None or number <= version:
+                        changes[change] = folders.setdefault(entry["folder"], {})[place] = number
         return Log(max([newest, *changes.values()]), changes, folders)
 
     def rows(self, version: int | None = None) -> DataFrame:
@@ -73,47 +87,57 @@ class ChangeTable:
         folders = self.log(version).folders
         if not folders:
             return self.spark.createDataFrame([], T.StructType([*self.schema, T.StructField(VERSION, T.LongType())]))
-        stored = T.StructType([*self.schema, T.StructField("_kept", T.LongType())])
+        stored = T.StructType([*self.schema, T.StructField("_kept", T.LongType()), T.StructField(_PLACE, T.LongType())])
         rows = self.spark.read.schema(stored).parquet(*[f"{self.root}/{folder}" for folder in folders])
-        rows = rows.withColumn("_folder", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+        rows = rows.withColumns({"_folder": F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2), _PLACE: F.coalesce(_PLACE, F.lit(0))})
         # One row for each change since the last merge.
-        added = self.spark.createDataFrame([(folder.rpartition("/")[2], number) for folder, number in folders.items()], "_folder string, _added bigint")
-        return rows.join(F.broadcast(added), "_folder").select(*self.schema.names, F.coalesce("_kept", "_added").alias(VERSION))
+        numbers = [(folder.rpartition("/")[2], place, number) for folder, places in folders.items() for place, number in (places or {0: None}).items()]
+        added = self.spark.createDataFrame(numbers, f"_folder string, {_PLACE} bigint, _added bigint")
+        return rows.join(F.broadcast(added), ["_folder", _PLACE]).select(*self.schema.names, F.coalesce("_kept", "_added").alias(VERSION))
 
-    def commit(self, name: str, folder: str, after: int | None = None) -> int | None:
-        """Adds the rows stored in ``folder`` as the next version; returns the version that ``name`` has.
+    def _commit(self, places: dict[str, int], folder: str, after: int | None = None) -> dict[str, int] | None:
+        """Adds the changes stored in ``folder`` at these ``places`` as the next versions; returns the versions of all changes.
 
-        A change that was worked out from version ``after`` is only added to that one; None if there is a newer one.
+        What was worked out from version ``after`` is only added to that one; None if there is a newer one.
         """
         while True:
             log = self.log()
-            if name in log.changes:
-                return log.changes[name]
+            new = [(name, place) for name, place in places.items() if name not in log.changes]
+            if not new:
+                return log.changes
             if after is not None and log.version != after:
                 return None
-            if create_once(self.spark, f"{self.root}/log/{_entry(log.version + 1)}", json.dumps({"name": name, "folder": folder})):
-                return log.version + 1
+            if create_once(self.spark, f"{self.root}/log/{_entry(log.version + 1)}", json.dumps({"folder": folder, "changes": new})):
+                return log.changes | {name: number for number, (name, _) in enumerate(new, log.version + 1)}
 
     def append(self, name: str, rows: DataFrame, after: int | None = None) -> int | None:
-        """Adds ``rows`` as one change, unless there is one of this name; returns its version as :meth:`commit` does."""
+        """Adds ``rows`` as one change, unless there is one of this name; returns its version.
+
+        A change that was worked out from version ``after`` is only added to that one; None if there is a newer one.
+        """
         known = self.log().changes
         if name in known:
             return known[name]
         folder = f"changes/{uuid.uuid4().hex}"
         rows.select(*self.schema.names).hint("rebalance").write.parquet(f"{self.root}/{folder}")
-        return self.commit(name, folder, after)
+        versions = self._commit({name: 0}, folder, after)
+        return versions and versions[name]
 
-    def append_each(self, rows: DataFrame, by: str, order: Iterable) -> None:
-        """Adds the rows of each value of ``by`` as a change named after it, in the given order; one job writes them all."""
+    def append_each(self, rows: DataFrame, by: str, order: Iterable) -> dict[str, int]:
+        """Adds the rows of each value of ``by`` as a change named after it, in the given order; returns the versions of all changes.
+
+        One job writes them all, and one entry of the log adds them.
+        """
         known = self.log().changes
         new = [value for value in order if str(value) not in known]
         if not new:
-            return
-        mark = uuid.uuid4().hex
-        apart = rows.where(F.col(by).isin(new)).select(*self.schema.names, F.concat_ws("-", F.lit(mark), by).alias(_FOLDER))
-        apart.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(f"{self.root}/changes/{mark}")
-        for value in new:
-            self.commit(str(value), f"changes/{mark}/{_FOLDER}={mark}-{value}")
+            return known
+        folder = f"changes/{uuid.uuid4().hex}"
+        kind = T.StructField("_value", rows.schema[by].dataType)
+        places = self.spark.createDataFrame([(value, place) for place, value in enumerate(new)], T.StructType([kind, T.StructField(_PLACE, T.LongType())]))
+        placed = rows.join(F.broadcast(places), F.col(by).eqNullSafe(F.col("_value"))).select(*self.schema.names, _PLACE)
+        placed.hint("rebalance", _PLACE).write.parquet(f"{self.root}/{folder}")
+        return self._commit({str(value): place for place, value in enumerate(new)}, folder)
 
     def merge(self, counting: Callable[[DataFrame], DataFrame]) -> None:
         """Stores the rows that still count, as ``counting`` picks them from all, so that readers need no older change."""

@@ -72,6 +72,33 @@ def test_writers_at_the_same_time_lose_and_repeat_nothing(spark, sent, tmp_path)
         assert rows(first.rows(version).drop("version")) == rows(sent.where(sent.delivery_id.isin(seen)))
 
 
+def test_many_deliveries_take_few_jobs_and_log_entries(spark, tmp_path):
+    sent = spark.range(400).select((F.col("id") % 100).alias("delivery_id"), F.col("id").alias("AGENCY_ID"), F.timestamp_seconds("id").alias("delivered_at"))
+    sent = spark.createDataFrame([], deliveries.STAGING_SCHEMA).unionByName(sent, allowMissingColumns=True)
+    loads = {
+        1: lambda table: deliveries.apply_to_staging(table, sent),
+        4: lambda table: deliveries.load_by_several_writers(table, sent, str(tmp_path / "arrivals"), writers=4),
+    }
+    for writers, load in loads.items():
+        root = str(tmp_path / f"table{writers}")
+        load(deliveries.staging_changes(spark, root))
+        table = deliveries.staging_changes(spark, root)
+        assert len(shared_files.file_names(spark, f"{root}/log")) == len(shared_files.file_names(spark, f"{root}/changes")) == writers
+        assert sorted(table.log().changes.values()) == list(range(1, 101))
+        versions = {row.version: row["count"] for row in table.rows(37).groupBy("version", "delivery_id").count().collect()}
+        assert versions == dict.fromkeys(range(1, 38), 4)
+
+
+def test_tables_with_an_entry_for_each_change_stay_readable(spark, sent, tmp_path):
+    table, once = deliveries.staging_changes(spark, str(tmp_path)), sent.where("delivery_id = 1000014")
+    once.write.parquet(str(tmp_path / "changes/stored"))
+    shared_files.create_once(spark, str(tmp_path / "log/000000000001.json"), '{"name": "1000014", "folder": "changes/stored"}')
+    deliveries.apply_to_staging(table, sent)
+    assert table.log().version == 4 and table.log().changes["1000014"] == 1
+    assert rows(table.rows(1).drop("version")) == rows(once)
+    assert rows(table.rows().drop("version")) == rows(sent)
+
+
 def test_one_of_many_creates_a_file(spark, tmp_path):
     path = str(tmp_path / "log" / "entry")
     with ThreadPoolExecutor(8) as pool:
