@@ -6,7 +6,7 @@
   update their key; there is no watermark because no key ever closes.
 * Deduplicated staging drops rows equal in every column to one already
   landed. Copies share their delivery time, so a batch is compared only with
-  the batches whose rows were delivered within the last hour. Rows that come
+  the landed rows that were delivered within the last hour. Rows that come
   later than that go to a table of their own, where nothing is lost.
 * Upserted staging applies each batch of deliveries by natural key.
 
@@ -16,7 +16,7 @@ batch adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -67,6 +67,16 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
 # Deduplicated staging ---------------------------------------------------------------------
 
 
+def _before(micros: int) -> Column:
+    """Whether a row was delivered before a moment; one without a delivery time never was."""
+    return F.coalesce(F.unix_micros(DELIVERED_AT) < micros, F.lit(False))
+
+
+def landed_since(spark: SparkSession, root: str, schema: T.StructType, batches: list[int], micros: int) -> DataFrame:
+    """The rows landed by some batches that a row can equal which was not delivered before the given moment."""
+    return spark.read.schema(schema).parquet(*[batch_path(f"{root}/staging", number) for number in batches]).where(~_before(micros))
+
+
 def start_dedup(figures: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land each distinct figures row once under ``root``; see :func:`distinct_staging` and :func:`late_rows`.
 
@@ -80,13 +90,12 @@ def start_dedup(figures: DataFrame, root: str, checkpoint: str, available_now: b
         # Each batch's newest delivery time; a repeated batch looks at the batches before it only.
         earlier = read_batches(spark, arrived, NEWEST).where(F.col(BATCH) < batch_id) if batch_id else spark.createDataFrame([], f"newest timestamp, {BATCH} bigint")
         bound = earlier.agg(F.unix_micros(F.max("newest") - F.expr(f"INTERVAL {DEDUP_DELAY}"))).first()[0]
-        late = F.lit(False) if bound is None else F.coalesce(F.unix_micros(DELIVERED_AT) < bound, F.lit(False))
+        late = F.lit(False) if bound is None else _before(bound)
         recent = [] if bound is None else [row[BATCH] for row in earlier.where(F.unix_micros("newest") >= bound).select(BATCH).collect()]
         prompt = batch.where(~late).dropDuplicates()
         if recent:
-            landed = spark.read.schema(schema).parquet(*[batch_path(f"{root}/staging", number) for number in recent])
             # Structs are equal if all their fields are, missing ones included.
-            known = landed.select(F.struct(*schema.names).alias("_known"))
+            known = landed_since(spark, root, schema, recent, bound).select(F.struct(*schema.names).alias("_known"))
             prompt = prompt.join(known, F.struct(*schema.names) == F.col("_known"), "left_anti")
         write_batch(prompt, f"{root}/staging", batch_id)
         write_batch(batch.where(late), f"{root}/late", batch_id)

@@ -9,7 +9,7 @@ from compare import rows
 from policy_mart.plans import deliveries, warehouse
 from policy_mart.sources import feed
 from policy_mart.sources.tables import read_feed_lines, read_figures, read_requests, read_table
-from policy_mart.streaming import feed_ingest, figures, large_losses, requests
+from policy_mart.streaming import batches, feed_ingest, figures, large_losses, requests
 
 
 @pytest.fixture
@@ -127,3 +127,11 @@ def test_large_losses_call_python_for_groups_of_claims(spark, run):
     assert {row.claim_id: tuple(row)[1:4] for row in found} == first_crossings(bookings.collect(), 900)
     assert len(found) == len({row.claim_id for row in found})
     assert max(groups) <= large_losses.GROUPS + 1
+
+
+def test_new_rows_are_compared_only_with_those_delivered_lately(spark, tmp_path):
+    landed = spark.sql("SELECT id, timestamp_micros(id) AS delivered_at FROM VALUES (1), (5), (9) AS t(id) UNION ALL SELECT 0, NULL")
+    for batch in (3, 4):
+        batches.write_batch(landed, f"{tmp_path}/staging", batch)
+    found = figures.landed_since(spark, str(tmp_path), landed.schema, [4], 5)
+    assert sorted(row.id for row in found.collect()) == [0, 5, 9]
