@@ -90,10 +90,11 @@ def near_pairs(prints: DataFrame, distance: int = 2, segments: int = 2) -> DataF
 def _groups(printed: DataFrame, first: Column, distance: int, segments: int) -> DataFrame:
     """Every distinct ``print`` of a table with ``doc_id`` and ``print``, with the least ``first`` of its rows and its ``group``."""
     prints = stored(printed.groupBy("print").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    # Tables with a row for each document or fingerprint are merged: as files they look small enough to broadcast long after their rows are not.
     same_id = printed.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high")).where("low != high")
-    shared = printed.join(same_id, "doc_id").select(F.col("print").alias("one"), F.col("low").alias("other"))
+    shared = printed.hint("merge").join(same_id, "doc_id").select(F.col("print").alias("one"), F.col("low").alias("other"))
     linked = connected_components(near_pairs(prints.select("print"), distance, segments).unionByName(shared))
-    joined = prints.join(linked, F.col("print") == F.col("node"), "left")
+    joined = prints.hint("merge").join(linked, F.col("print") == F.col("node"), "left")
     return stored(joined.select("print", "first", F.coalesce("component", "print").alias("group")), "fingerprint-groups")
 
 
@@ -102,8 +103,8 @@ def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, segmen
     printed = stored(docs.select("doc_id", fingerprints("text", shingle).alias("print")), "fingerprints")
     groups = _groups(printed, F.col("doc_id"), distance, segments)
     least = groups.groupBy("group").agg(F.min("first").alias("component_id"))
-    labels = stored(groups.join(least, "group").select("print", "component_id"), "fingerprint-labels")
-    return printed.join(labels, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
+    labels = stored(groups.hint("merge").join(least, "group").select("print", "component_id"), "fingerprint-labels")
+    return printed.hint("merge").join(labels, "print").select("doc_id", F.col("print").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, segments: int = 2) -> DataFrame:

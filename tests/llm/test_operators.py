@@ -111,6 +111,13 @@ def test_lookups_of_near_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_not_broadcast_to_find_their_groups(spark):
+    docs = spark.createDataFrame([(at, f"text {at // 2}") for at in range(20)], SCHEMA)
+    found = simhash.near_duplicates(docs)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(at, at // 2 * 2) for at in range(20)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_stays_per_group_of_near_duplicates(spark):
     """Ids repeat or are missing; the texts are made up for the test."""
     one, two, three = ("red green blue", "salt pepper", "north south east west")
