@@ -50,6 +50,17 @@ def test_fields_arrive_as_written(spark, folder, tmp_path):
     assert sorted(r.reason for r in spark.read.parquet(paths["quarantine"]).collect()) == ["bad_value", "field_count"]
 
 
+def test_only_rejected_records_keep_their_text(spark, folder, tmp_path, monkeypatch):
+    written = {}
+    write = jobs.exports.write_table
+    monkeypatch.setattr(jobs.exports, "write_table", lambda df, path, **how: written.setdefault(path.rpartition("/")[2], write(df, path, **how)))
+    paths = jobs.load_csv(spark, str(folder), str(tmp_path / "warehouse"))
+    records = spark.read.parquet(written["records"]).collect()
+    assert sorted((r.reason, r.line) for r in records if r.line is not None) == [("bad_value", "7,AUTO,soon,1,A"), ("field_count", "7,AUTO,2015")]
+    assert len(records) == 5
+    assert sorted(r.line for r in spark.read.parquet(paths["quarantine"]).collect()) == ["7,AUTO,2015", "7,AUTO,soon,1,A"]
+
+
 def test_missing_files_leave_the_warehouse(spark, folder, tmp_path):
     root = str(tmp_path / "warehouse")
     jobs.load_csv(spark, str(folder / "a.csv"), root)
