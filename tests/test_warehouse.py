@@ -5,12 +5,13 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import rows
 from policy_mart.__main__ import main
 from policy_mart.operators.clustering import clustered
 from policy_mart.plans import warehouse
-from policy_mart.schema import AGENCY_ATTRIBUTES, STAGING_COLUMNS
+from policy_mart.schema import AGENCY_ATTRIBUTES, FIGURE_TYPES, PRODUCT_ATTRIBUTES, STAGING_COLUMNS
 from policy_mart.sinks import exports
 from policy_mart.sources.tables import POSITION, PlacedRows, read_placed, table_path
 
@@ -71,6 +72,37 @@ def test_dimensions_name_the_first_row_of_each_tuple(spark, odd, tmp_path):
     assert {tuple(row)[1:]: row[0] for row in found} == first and len(found) == len(first)
 
 
+def test_one_pass_serves_both_dimensions(spark, tmp_path):
+    """Made-up rows, with tuples that are missing in full or in part, come twice or hold no more than a number."""
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(position):
+        passed.add(1)
+        return position
+
+    attributes = [(7, 7, "A", 1, 2000, "Y"), (7, 7, "A", 1, 2000, "Y"), (None,) * 6, (7, 7, None, 1, 2000, "Y"), (None,) * 6, (8, 7, "", 0, None, None)]
+    products = [(None, None), ("AUTO", "PL"), ("AUTO", "PL"), (None, "PL"), (None, None), ("auto", None)]
+    figures = [T.StructField(name, kind) for name, kind in FIGURE_TYPES]
+    lines = [dict(zip([*AGENCY_ATTRIBUTES, *PRODUCT_ATTRIBUTES, POSITION], [*agency, *product, at])) for at, (agency, product) in enumerate(zip(attributes, products))]
+    table = spark.createDataFrame(lines, T.StructType([*figures, T.StructField(POSITION, T.LongType())]))
+    paths = warehouse.build(spark, PlacedRows(table.withColumn(POSITION, counted(POSITION))), str(tmp_path))
+    for name, tuples in (("agency_dim", attributes), ("product_dim", products)):
+        assert {tuple(row)[1:]: row[0] for row in spark.read.parquet(paths[name]).collect()} == {each: tuples.index(each) for each in tuples}
+    assert passed.value == len(lines)
+
+
+def test_stored_dimensions_are_those_of_all_rows(spark, odd, tmp_path):
+    path = str(tmp_path / "figures")
+    spark.read.parquet(table_path(odd, "agency_figures")).repartition(5).write.parquet(path)
+    placed = read_placed(spark, path)
+    paths = warehouse.build(spark, placed, str(tmp_path / "wh"))
+    assert rows(spark.read.parquet(paths["agency_dim"])) == rows(warehouse.agency_dim(placed))
+    assert rows(spark.read.parquet(paths["product_dim"])) == rows(warehouse.product_dim(placed))
+    nothing = PlacedRows(placed.rows.where("AGENCY_ID < AGENCY_ID"), placed.offsets).first_rows(str(tmp_path / "none"), AGENCY_ATTRIBUTES, PRODUCT_ATTRIBUTES)
+    assert warehouse.agency_dim(nothing[0]).isEmpty() and warehouse.product_dim(nothing[1]).isEmpty()
+
+
 def test_no_full_row_is_shuffled_for_a_dimension(spark, sf001):
     for threshold in ("10MB", "-1"):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
