stream_staging_dedup: compare a batch only with landed rows it can repeat

Symptom: Every batch read all rows of the batch before it and joined them with its own, also when its deliveries were newer than all that had landed, and read its own rows three times.
Evidence: 2,236,601 rows arriving in six batches: 26,281,445 rows read, 458 MB shuffled, five sort-merge joins, 1,347 s of task time a GB.
Fix: The batch's delivery times are read first. Copies share their delivery time, so only landed rows delivered since the batch's oldest row are compared, and rows are only searched for late ones if the oldest row is late.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 1159 s, shuffle 3.28 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 7.00 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9488 -> 5804 s, shuffle 26.59 -> 14.35 GB, spill 4.95 -> 5.47 GB, read 52.18 -> 42.42 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1557 -> 1148 s, shuffle 3.30 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 6.96 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,8 +6,9 @@
   update their key; there is no watermark because no key ever closes.
 * Deduplicated staging drops rows equal in every column to one already
   landed. Copies share their delivery time, so a batch is compared only with
-  the landed rows that were delivered within the last hour. Rows that come
-  later than that go to a table of their own, where nothing is lost.
+  the landed rows that were delivered within the last hour, and not before its
+  own oldest row. Rows that come later than that hour go to a table of their
+  own, where nothing is lost.
 * Upserted staging applies each batch of deliveries by natural key.
 
 Both kept tables are tables of changes: a batch adds its own rows and a replayed
@@ -87,19 +88,23 @@ def start_dedup(figures: DataFrame, root: str, checkpoint: str, available_now: b
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = f"{root}/arrived"
+        times = F.unix_micros(F.min(DELIVERED_AT)), F.unix_micros(F.max(DELIVERED_AT)), F.count_if(F.col(DELIVERED_AT).isNull())
+        oldest, newest, untimed = batch.agg(*times).first()
         # Each batch's newest delivery time; a repeated batch looks at the batches before it only.
         earlier = read_batches(spark, arrived, NEWEST).where(F.col(BATCH) < batch_id) if batch_id else spark.createDataFrame([], f"newest timestamp, {BATCH} bigint")
         bound = earlier.agg(F.unix_micros(F.max("newest") - F.expr(f"INTERVAL {DEDUP_DELAY}"))).first()[0]
-        late = F.lit(False) if bound is None else _before(bound)
-        recent = [] if bound is None else [row[BATCH] for row in earlier.where(F.unix_micros("newest") >= bound).select(BATCH).collect()]
+        late = F.lit(False) if bound is None or oldest is None or oldest >= bound else _before(bound)
+        # Copies share their delivery time, so a batch can't repeat what was delivered before its oldest row.
+        since = bound if bound is None or oldest is None or untimed else max(bound, oldest)
+        recent = [] if since is None else [row[BATCH] for row in earlier.where(F.unix_micros("newest") >= since).select(BATCH).collect()]
         prompt = batch.where(~late).dropDuplicates()
         if recent:
             # Structs are equal if all their fields are, missing ones included.
-            known = landed_since(spark, root, schema, recent, bound).select(F.struct(*schema.names).alias("_known"))
+            known = landed_since(spark, root, schema, recent, since).select(F.struct(*schema.names).alias("_known"))
             prompt = prompt.join(known, F.struct(*schema.names) == F.col("_known"), "left_anti")
         write_batch(prompt, f"{root}/staging", batch_id)
         write_batch(batch.where(late), f"{root}/late", batch_id)
-        write_batch(batch.agg(F.max(DELIVERED_AT).alias("newest")), arrived, batch_id)
+        write_batch(spark.range(1).coalesce(1).select(F.timestamp_micros(F.lit(newest).cast("bigint")).alias("newest")), arrived, batch_id)
 
     writer = figures.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

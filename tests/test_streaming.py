@@ -59,6 +59,33 @@ def test_late_and_repeated_figures(spark, tmp_path):
     assert sorted(row[0] for row in figures.late_rows(spark, str(tmp_path / "out"), schema).collect()) == [2, 5]
 
 
+def test_landed_rows_are_read_only_for_batches_that_can_repeat_them(spark, tmp_path, monkeypatch):
+    """Made-up rows: two batches later than all before, one that repeats the last, and rows without a delivery time."""
+    compared = []
+    landed_since = figures.landed_since
+    monkeypatch.setattr(figures, "landed_since", lambda spark, root, schema, batches, micros: compared.append(batches) or landed_since(spark, root, schema, batches, micros))
+    batches = [
+        [(1, "10:00"), (1, "10:00")],
+        [(1, "10:20"), (2, "10:20"), (9, None)],
+        [(3, "10:40")],
+        [(3, "10:40"), (3, "10:50")],
+        [(9, None), (8, None)],
+    ]
+    at = F.to_timestamp(F.concat(F.lit("2020-01-01 "), "delivered_at"))
+    calls = []
+    for batch in batches:
+        arrived = spark.createDataFrame(batch, "AGENCY_ID bigint, delivered_at string").withColumn("delivered_at", at)
+        arrived.coalesce(1).write.mode("append").parquet(str(tmp_path / "arrived"))
+        stream = spark.readStream.schema(arrived.schema).parquet(str(tmp_path / "arrived"))
+        figures.start_dedup(stream, str(tmp_path / "out"), str(tmp_path / "progress")).awaitTermination()
+        calls.append([sorted(found) for found in compared])
+        compared.clear()
+    assert calls == [[], [[0]], [], [[2]], [[0, 1, 2, 3]]]
+    found = figures.distinct_staging(spark, str(tmp_path / "out"), arrived.schema).collect()
+    assert sorted((row.AGENCY_ID, f"{row.delivered_at:%H:%M}") for row in found if row.delivered_at) == [(1, "10:00"), (1, "10:20"), (2, "10:20"), (3, "10:40"), (3, "10:50")]
+    assert sorted(row.AGENCY_ID for row in found if not row.delivered_at) == [8, 9]
+
+
 def test_upserted_staging(spark, odd, run):
     table = read_figures(spark, odd)
     out = run(table, "delivered_at", figures.start_upsert)
